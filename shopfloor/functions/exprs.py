@@ -37,8 +37,9 @@ def utc_time_of_day(ts: str | Column) -> Column:
 def hms(seconds: str | Column, hour_digits_min: int = 2) -> Column:
     """Whole seconds as ``HH:MM:SS``, two digits each, hours unbounded."""
     s = col(seconds).cast("long")
-    return F.format_string("%02d:%02d:%02d", F.floor(s / 3600), F.floor(F.pmod(s, F.lit(3600)) / 60),
+    text = F.format_string("%02d:%02d:%02d", F.floor(s / 3600), F.floor(F.pmod(s, F.lit(3600)) / 60),
                            F.pmod(s, F.lit(60)))
+    return F.when(s.isNotNull(), text)
 
 
 def whole_seconds_between(start: str | Column, end: str | Column) -> Column:

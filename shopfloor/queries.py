@@ -8,18 +8,37 @@ shared working folder (``spark.checkpoint.dir``) and return what they wrote.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import dispatch
-from .session import use_utc
+from .operators import dispatch, ledger, reports
+from .session import job_dir, use_utc
+from .sources import sinks
 from .sources.tables import Erp
 
+# Reporting window and clock of the plant data these queries serve: the
+# daily report covers these UTC days, and "now" for defaults and timeouts is
+# AS_OF.
+FIRST_DAY = "2026-02-04"
+LAST_DAY = "2026-03-03"
+AS_OF = "2026-03-05 00:00:00"
+HISTORY_DAY = "2026-02-16"
+STATUS_AS_OF = "2026-02-20 12:00:00"
+
 
 def _erp(spark: SparkSession, base: str) -> Erp:
     use_utc(spark)
     return Erp(spark, base)
 
 
+def output_dir(spark: SparkSession, name: str, base: str) -> str:
+    """Output folder of one job over the tables at ``base`` (one per input folder)."""
+    tag = hashlib.sha1(os.path.abspath(base).encode()).hexdigest()[:12]
+    return job_dir(spark, name, tag)
+
+
 # ------------------------------------------------------------------ dispatch
 
 def open_operations(spark: SparkSession, base: str) -> DataFrame:
@@ -78,3 +97,88 @@ def center_backlog_hours(spark: SparkSession, base: str) -> DataFrame:
 
 def unassigned_open_operations(spark: SparkSession, base: str) -> DataFrame:
     return dispatch.unassigned_open_operations(_erp(spark, base))
+
+
+# ------------------------------------------------------------------- reports
+
+def daily_center_report(spark: SparkSession, base: str) -> DataFrame:
+    """Daily center report, written partitioned by day (a rerun replaces its days)."""
+    erp = _erp(spark, base)
+    df = reports.daily_center_report(erp, FIRST_DAY, LAST_DAY)
+    out = output_dir(spark, "daily_center_report", base)
+    sinks.replace_partitions(df, out, ["day"])
+    stored = spark.read.parquet(out)
+    return stored.select(*df.columns).where(stored["day"].between(FIRST_DAY, LAST_DAY))
+
+
+def time_history(spark: SparkSession, base: str) -> DataFrame:
+    return reports.time_history(_erp(spark, base), HISTORY_DAY)
+
+
+PRODUCTION_SESSION_COLUMNS = [
+    "record_id", "employee", "full_name", "job", "job_operation", "work_center", "order_quantity",
+    "completed_quantity", "motor_time_seconds", "actual_run_hrs", "status", "session_date", "session_time",
+]
+
+
+def production_sessions(spark: SparkSession, base: str) -> DataFrame:
+    return reports.production_sessions(_erp(spark, base)).select(*PRODUCTION_SESSION_COLUMNS)
+
+
+def latest_sessions(spark: SparkSession, base: str) -> DataFrame:
+    return reports.latest_sessions(_erp(spark, base))
+
+
+def latest_sessions_per_center(spark: SparkSession, base: str) -> DataFrame:
+    return reports.latest_sessions_per_center(_erp(spark, base))
+
+
+def center_staffing_performance(spark: SparkSession, base: str) -> DataFrame:
+    return reports.center_staffing_performance(_erp(spark, base), HISTORY_DAY)
+
+
+def operator_summary(spark: SparkSession, base: str) -> DataFrame:
+    return reports.operator_summary(_erp(spark, base))
+
+
+def hours_vs_estimate(spark: SparkSession, base: str) -> DataFrame:
+    return reports.hours_vs_estimate(_erp(spark, base))
+
+
+def task_progress(spark: SparkSession, base: str) -> DataFrame:
+    return reports.task_progress(_erp(spark, base))
+
+
+def job_progress(spark: SparkSession, base: str) -> DataFrame:
+    return reports.job_progress(_erp(spark, base))
+
+
+def operator_center_hours(spark: SparkSession, base: str) -> DataFrame:
+    return reports.operator_center_hours(_erp(spark, base))
+
+
+def approx_session_hours_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return reports.approx_session_hours_quantiles(_erp(spark, base))
+
+
+def approx_distinct_operators_daily(spark: SparkSession, base: str) -> DataFrame:
+    return reports.approx_distinct_operators_daily(_erp(spark, base))
+
+
+# -------------------------------------------------------------------- ledger
+
+def conform_ledger(spark: SparkSession, base: str) -> DataFrame:
+    """Conformed ledger, written partitioned by UTC record day."""
+    df = ledger.conform_ledger(_erp(spark, base))
+    out = output_dir(spark, "conformed_ledger", base)
+    sinks.replace_partitions(df, out, ["record_day"])
+    stored = spark.read.parquet(out)
+    return stored.select("record_id", "record_day", "writer", "jobs", "actual_run_hrs")
+
+
+def duplicate_bookings(spark: SparkSession, base: str) -> DataFrame:
+    return ledger.duplicate_bookings(_erp(spark, base))
+
+
+def integrity_audit(spark: SparkSession, base: str) -> DataFrame:
+    return ledger.integrity_audit(_erp(spark, base))

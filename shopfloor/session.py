@@ -48,14 +48,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared working folder, named by ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables, stream checkpoints and default outputs
-    below it.  It must be set on the session (a shared file system path on a
-    cluster).
+    below it.  Without that setting the session's warehouse folder is used.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+        # No checkpoint folder named: fall back to the session's warehouse,
+        # which a cluster keeps on shared storage as well.
+        wh = spark.conf.get("spark.sql.warehouse.dir")
+        d = wh.rstrip("/") + "/_shopfloor_work"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(d)
     return d
