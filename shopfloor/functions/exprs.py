@@ -17,6 +17,11 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def try_cast(c: str | Column, to: str) -> Column:
+    """Cast that gives NULL instead of failing the batch on a bad value."""
+    return col(c).try_cast(to)
+
+
 def utc_day(ts: str | Column) -> Column:
     """UTC calendar date of a timestamp, independent of the session time zone."""
     return F.date_from_unix_date(
@@ -74,7 +79,7 @@ def lenient_decimal(text: str | Column) -> Column:
     This is the lenient reading terminals' hours get: "1.5h" is 1.5 and
     "abc" is 0.
     """
-    return F.coalesce(F.try_cast(number_prefix_text(text), "decimal(38,18)"),
+    return F.coalesce(try_cast(number_prefix_text(text), "decimal(38,18)"),
                       F.lit(0).cast("decimal(38,18)"))
 
 
@@ -91,14 +96,14 @@ def hours_from_seconds(seconds: str | Column) -> Column:
     """
     s = col(seconds).cast("long")
     tenk = F.floor((s * 50 + 9) / 18).cast("decimal(20,0)")
-    return F.try_cast(tenk / F.lit(10000), "decimal(10,4)")
+    return try_cast(tenk / F.lit(10000), "decimal(10,4)")
 
 
 def hours_from_millis(ms: str | Column) -> Column:
     """Milliseconds to hours as DECIMAL(10,4), rounded half up (ms / 360 steps)."""
     m = col(ms).cast("long")
     tenk = F.floor((m + 180) / 360).cast("decimal(20,0)")
-    return F.try_cast(tenk / F.lit(10000), "decimal(10,4)")
+    return try_cast(tenk / F.lit(10000), "decimal(10,4)")
 
 
 def null_safe_eq(a: str | Column, b: str | Column) -> Column:

@@ -13,7 +13,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import dispatch, ledger, reports
+from .operators import dispatch, ingest, ledger, reports
+from .plans import ingestion, loads
 from .session import job_dir, use_utc
 from .sources import sinks
 from .sources.tables import Erp
@@ -182,3 +183,74 @@ def duplicate_bookings(spark: SparkSession, base: str) -> DataFrame:
 
 def integrity_audit(spark: SparkSession, base: str) -> DataFrame:
     return ledger.integrity_audit(_erp(spark, base))
+
+
+# ----------------------------------------------------------------- ingestion
+
+def parse_time_reports(spark: SparkSession, base: str) -> DataFrame:
+    return ingest.parse_time_reports(_erp(spark, base).raw_report).select(*ingest.PARSED_COLUMNS)
+
+
+def validate_time_reports(spark: SparkSession, base: str) -> DataFrame:
+    parsed = ingest.parse_time_reports(_erp(spark, base).raw_report)
+    return ingest.validate_time_reports(parsed).select("ingest_id", "valid", "reject_reason", "hours")
+
+
+def reference_check_reports(spark: SparkSession, base: str) -> DataFrame:
+    erp = _erp(spark, base)
+    return ingest.reference_check_reports(ingest.parse_time_reports(erp.raw_report), erp)
+
+
+def ingest_time_reports(spark: SparkSession, base: str) -> DataFrame:
+    """Book the report bodies: ledger append, quarantine and assignment snapshot."""
+    erp = _erp(spark, base)
+    root = output_dir(spark, "ingest_time_reports", base)
+    return ingestion.ingest_time_reports(erp.raw_report, erp, root, AS_OF).select(*ingest.DECISION_COLUMNS)
+
+
+def record_actual_time_reports(spark: SparkSession, base: str) -> DataFrame:
+    """Book complete reports as the stored procedure does, published per batch."""
+    erp = _erp(spark, base)
+    root = output_dir(spark, "record_actual_time_reports", base)
+    return ingestion.record_actual_time_reports(erp.raw_report, erp, root, AS_OF) \
+        .select(*ingest.DECISION_COLUMNS)
+
+
+def complete_assignments_api(spark: SparkSession, base: str) -> DataFrame:
+    erp = _erp(spark, base)
+    d = ingest.ingest_decisions(ingest.parse_time_reports(erp.raw_report), erp, AS_OF)
+    return ingest.complete_assignments(erp.emp_assignment, d, "api").select(
+        "assignment_id", "employee", "job_operation", "status", "last_updated", "completed_date", "changed")
+
+
+def complete_assignments_proc(spark: SparkSession, base: str) -> DataFrame:
+    erp = _erp(spark, base)
+    d = ingest.record_actual_decisions(ingest.parse_time_reports(erp.raw_report), erp, AS_OF)
+    return ingest.complete_assignments(erp.emp_assignment, d, "proc").select(
+        "assignment_id", "status", "last_updated", "completed_date", "changed")
+
+
+def load_operation_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Load the operation rows as an incoming batch: new table plus quarantine."""
+    erp = _erp(spark, base)
+    checked = ingest.load_operation_rows(erp.job_operation, erp, AS_OF)
+    stored = loads.publish_load(checked, output_dir(spark, "load_operation_rows", base), "1")
+    return stored.select("job_operation", "accepted", "reject_reason", "created_date")
+
+
+def load_assignment_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Load the assignment rows as an incoming batch: new table plus quarantine."""
+    erp = _erp(spark, base)
+    checked = ingest.load_assignment_rows(erp.emp_assignment, erp, AS_OF)
+    stored = loads.publish_load(checked, output_dir(spark, "load_assignment_rows", base), "1")
+    return stored.select("assignment_id", "accepted", "reject_reason", "last_updated", "assigned_date")
+
+
+def resent_reports(spark: SparkSession, base: str) -> DataFrame:
+    return ingest.resent_reports(_erp(spark, base).raw_report)
+
+
+def ingest_quality_daily(spark: SparkSession, base: str) -> DataFrame:
+    erp = _erp(spark, base)
+    d = ingest.ingest_decisions(ingest.parse_time_reports(erp.raw_report), erp, AS_OF)
+    return ingest.ingest_quality_daily(d)
