@@ -13,7 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .operators import dispatch, ingest, ledger, reports
+from .operators import dispatch, ingest, ledger, reports, sessions, signals
 from .plans import ingestion, loads
 from .session import job_dir, use_utc
 from .sources import sinks
@@ -254,3 +254,81 @@ def ingest_quality_daily(spark: SparkSession, base: str) -> DataFrame:
     erp = _erp(spark, base)
     d = ingest.ingest_decisions(ingest.parse_time_reports(erp.raw_report), erp, AS_OF)
     return ingest.ingest_quality_daily(d)
+
+
+# ------------------------------------------------------------ signals, sessions
+
+def _sessions(spark: SparkSession, base: str) -> DataFrame:
+    erp = _erp(spark, base)
+    return sessions.all_sessions(erp.terminal_event, erp.center_device)
+
+
+def debounce_signal(spark: SparkSession, base: str) -> DataFrame:
+    return signals.debounce_signal(_erp(spark, base).terminal_event)
+
+
+def motor_run_intervals(spark: SparkSession, base: str) -> DataFrame:
+    erp = _erp(spark, base)
+    return signals.motor_run_intervals(erp.terminal_event, erp.center_device)
+
+
+def bounce_rate_by_device(spark: SparkSession, base: str) -> DataFrame:
+    return signals.bounce_rate_by_device(_erp(spark, base).terminal_event)
+
+
+def event_delivery_quality(spark: SparkSession, base: str) -> DataFrame:
+    return signals.event_delivery_quality(_erp(spark, base).terminal_event)
+
+
+def device_registry_mismatch(spark: SparkSession, base: str) -> DataFrame:
+    erp = _erp(spark, base)
+    return signals.device_registry_mismatch(erp.terminal_event, erp.center_device)
+
+
+def motor_time_sessions(spark: SparkSession, base: str) -> DataFrame:
+    return sessions.motor_time_sessions(_sessions(spark, base))
+
+
+def elapsed_time_sessions(spark: SparkSession, base: str) -> DataFrame:
+    return sessions.elapsed_time_sessions(_sessions(spark, base))
+
+
+def completed_quantity(spark: SparkSession, base: str) -> DataFrame:
+    return sessions.completed_quantity(_sessions(spark, base))
+
+
+def expired_sessions(spark: SparkSession, base: str) -> DataFrame:
+    return sessions.expired_sessions(_sessions(spark, base))
+
+
+def enabled_intervals(spark: SparkSession, base: str) -> DataFrame:
+    return sessions.enabled_intervals(_sessions(spark, base))
+
+
+def time_report_payloads(spark: SparkSession, base: str) -> DataFrame:
+    return sessions.time_report_payloads(_sessions(spark, base)).drop("ended_at")
+
+
+def live_terminal_status(spark: SparkSession, base: str) -> DataFrame:
+    erp = _erp(spark, base)
+    return sessions.live_terminal_status(erp.terminal_event, erp.center_device, STATUS_AS_OF)
+
+
+def motor_utilization_daily(spark: SparkSession, base: str) -> DataFrame:
+    erp = _erp(spark, base)
+    runs = signals.motor_run_intervals(erp.terminal_event, erp.center_device)
+    return sessions.motor_utilization_daily(runs, _sessions(spark, base), erp.center_device)
+
+
+def session_ledger_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    erp = _erp(spark, base)
+    return sessions.session_ledger_reconciliation(_sessions(spark, base), erp.time_ledger)
+
+
+def timed_out_hours_daily(spark: SparkSession, base: str) -> DataFrame:
+    return sessions.timed_out_hours_daily(_sessions(spark, base))
+
+
+def off_center_sessions(spark: SparkSession, base: str) -> DataFrame:
+    erp = _erp(spark, base)
+    return sessions.off_center_sessions(_sessions(spark, base), erp.job_operation)

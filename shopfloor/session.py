@@ -65,3 +65,18 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the shared working folder for one job's outputs."""
     base = shared_dir(spark)
     return os.path.join(base, *parts) if "://" not in base else "/".join([base.rstrip("/"), *parts])
+
+
+def ship_by_value(*modules) -> None:
+    """Serialise functions of these modules by value in Python UDFs.
+
+    Executors then need no installed copy of this package: the per-device
+    fold code travels inside the task, as a zipped ``--py-files`` would.
+    """
+    from pyspark import cloudpickle
+
+    for m in modules:
+        try:
+            cloudpickle.register_pickle_by_value(m)
+        except ValueError:
+            pass
