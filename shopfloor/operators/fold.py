@@ -1,10 +1,10 @@
 """The terminals' session state machines, folded over one device's control events.
 
 Input per device, sorted by (ts, seq): key events (start, stop, submit,
-qty_up, qty_down) and the level changes the terminal acts on ("on"/"off").
-Raw motor readings never reach this step; they are reduced to changes by
-window functions first, so a device's fold input is its sparse control
-stream.  Times are microseconds since the epoch.
+qty_up, qty_down) and either the level changes the terminal acts on
+("on"/"off", computed by window functions, so the whole-history fold sees
+only a device's sparse control stream) or raw readings.  Times are
+microseconds since the epoch.
 
 * motor-time terminals: idle -start-> monitoring -stop-> counting -submit->
   idle.  Motor seconds add up each run ending while monitoring, from the later
@@ -16,6 +16,9 @@ stream.  Times are microseconds since the epoch.
 
 The same ``DeviceFold`` runs the whole history at once, one day at a time
 with its state carried between days, and inside a streaming state function.
+The whole-history job feeds it level changes computed by window functions;
+the day-by-day and streaming jobs feed it raw readings ("reading" events),
+which it debounces itself with the debounce state carried along.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ from dataclasses import asdict, dataclass, field, fields
 
 TIMEOUT_US = 5 * 3600 * 1_000_000
 US = 1_000_000
+HOLD_US = 150_000
+CONFIRMATIONS = 2
 
 WORK_FIELDS = ("employee", "work_center", "jobs", "job_operations", "op_group", "part_number", "order_quantity")
 
@@ -51,6 +56,9 @@ class DeviceState:
     ups: int = 0
     downs: int = 0
     qty: int = 0
+    rd_level: bool | None = None
+    rd_first: int | None = None
+    rd_qual: int = 0
 
 
 STATE_FIELDS = [f.name for f in fields(DeviceState)]
@@ -95,18 +103,41 @@ class DeviceFold:
                 self._timeout()
 
     # --------------------------------------------------------------- events
-    def step(self, kind: str, ts: int, seq: int, work: dict | None = None) -> None:
+    def _change(self, on: bool, ts: int) -> None:
+        """The level the terminal acts on changes."""
+        s = self.st
+        motor = s.profile == "motor"
+        if not on and motor and s.state == "monitoring" and s.level and s.on_at is not None:
+            s.motor_s += (ts - max(s.on_at, s.started_at)) // US
+        s.level = on
+        s.on_at = ts if on else None
+        if on and not motor and s.state == "enabled":
+            s.state, s.clock = "monitoring", ts
+
+    def _reading(self, level: bool, ts: int) -> None:
+        """A raw motor reading: motor-time terminals act on every flip,
+        elapsed-time terminals on debounced changes."""
+        s = self.st
+        if s.profile == "motor":
+            if level != bool(s.rd_level):
+                self._change(level, ts)
+            s.rd_level = level
+            return
+        if s.rd_level is None or level != s.rd_level:
+            s.rd_level, s.rd_first, s.rd_qual = level, ts, 0
+        if ts >= s.rd_first + HOLD_US and s.rd_qual <= CONFIRMATIONS:
+            s.rd_qual += 1
+            if s.rd_qual == CONFIRMATIONS and level != s.level:
+                self._change(level, ts)
+
+    def step(self, kind: str, ts: int, seq: int, work: dict | None = None, level: bool | None = None) -> None:
         s = self.st
         self.expire_before(ts)
         motor = s.profile == "motor"
         if kind == "on" or kind == "off":
-            on = kind == "on"
-            if not on and motor and s.state == "monitoring" and s.level and s.on_at is not None:
-                s.motor_s += (ts - max(s.on_at, s.started_at)) // US
-            s.level = on
-            s.on_at = ts if on else None
-            if on and not motor and s.state == "enabled":
-                s.state, s.clock = "monitoring", ts
+            self._change(kind == "on", ts)
+        elif kind == "reading":
+            self._reading(bool(level), ts)
         elif kind == "start":
             if s.state == "idle":
                 s.start_seq, s.started_at = seq, ts

@@ -39,7 +39,7 @@ def _number_literal(body: Column, name: str, value: Column) -> Column:
     return F.when(same, lit)
 
 
-def parse_time_reports(raw: DataFrame) -> DataFrame:
+def parse_time_reports(raw: DataFrame, keys: tuple[str, ...] = ("ingest_id",)) -> DataFrame:
     """Decode report bodies: one row per body, typed fields, ``is_object`` flag.
 
     A body counts when it parses as a JSON object with at least one field;
@@ -49,7 +49,7 @@ def parse_time_reports(raw: DataFrame) -> DataFrame:
     null.  ``hours_exact`` keeps the exact decimal for rounding.
     """
     v = F.try_parse_json("body")
-    t = raw.select("ingest_id", "received_at", "body", v.alias("_v"))
+    t = raw.select(*keys, "received_at", "body", v.alias("_v"))
     kind = F.schema_of_variant("_v")
     is_object = F.coalesce(kind.startswith("OBJECT<") & (kind != F.lit("OBJECT<>")), F.lit(False))
     t = t.withColumn("is_object", is_object).withColumn(
@@ -68,7 +68,7 @@ def parse_time_reports(raw: DataFrame) -> DataFrame:
         .when(h_kind == F.lit("STRING"), lenient_decimal(h_text))
         .otherwise(F.lit(0).cast(EXACT)))
     ts_kind = F.schema_of_variant(_field(F.col("_v"), "Timestamp", "variant"))
-    cols = [F.col("ingest_id"), F.col("received_at"), F.col("is_object")]
+    cols = [F.col(k) for k in keys] + [F.col("received_at"), F.col("is_object")]
     cols += [_field(F.col("_v"), k, "string").alias(c) for k, c in TEXT_FIELDS.items()
              if c not in ("status",)]
     cols += [
@@ -143,7 +143,7 @@ def reference_check_reports(parsed: DataFrame, erp: Erp) -> DataFrame:
     return flagged.select("ingest_id", _missing_reason(API_LOOKUP_ORDER).alias("missing"))
 
 
-def ingest_decisions(parsed: DataFrame, erp: Erp, as_of: str) -> DataFrame:
+def ingest_decisions(parsed: DataFrame, erp: Erp, as_of: str, keys: tuple[str, ...] = ("ingest_id",)) -> DataFrame:
     """The API's decision for every report: accepted, or the first reject reason.
 
     Accepted rows carry the ledger fields: record_id = ingest_id, hours rounded
@@ -154,9 +154,10 @@ def ingest_decisions(parsed: DataFrame, erp: Erp, as_of: str) -> DataFrame:
     reason = F.coalesce(F.col("reject_reason"), _missing_reason(API_LOOKUP_ORDER))
     d = flagged.withColumn("reject_reason", reason).withColumn("accepted", F.col("reject_reason").isNull())
     acc = F.col("accepted")
+    record_id = F.col("ingest_id") if "ingest_id" in keys else F.lit(None).cast("long")
     return d.select(
-        "ingest_id", "accepted", "reject_reason",
-        F.when(acc, F.col("ingest_id")).alias("record_id"),
+        *keys, "accepted", "reject_reason",
+        F.when(acc, record_id).alias("record_id"),
         F.when(acc, try_cast(F.round(F.col("hours_exact"), 4), "decimal(10,4)")).alias("actual_run_hrs"),
         F.when(acc, F.coalesce(F.col("received_at"), F.lit(as_of).cast("timestamp"))).alias("record_date"),
         "received_at", "employee", "job", "job_operation", "op_group", "work_center", "part_number", "status")

@@ -18,8 +18,9 @@ from pyspark.sql.types import (
 
 from ..functions.exprs import hms, seconds_between, utc_day, utc_day_start, whole_seconds_between
 import sys
+import warnings
 
-from ..session import ship_by_value
+from ..session import shared_dir, ship_by_value
 from . import fold as _fold_module
 from . import signals
 from .fold import STATE_FIELDS, WORK_FIELDS, DeviceFold, DeviceState, state_from_row, state_row
@@ -43,15 +44,13 @@ SESSION_SCHEMA = StructType([
     StructField("part_number", _S), StructField("order_quantity", _I),
 ])
 
-STATE_SCHEMA = StructType([
-    StructField("device_id", _S), StructField("profile", _S), StructField("state", _S),
-    StructField("level", BooleanType()), StructField("on_at", _L), StructField("start_seq", _L),
-    StructField("started_at", _L), StructField("employee", _S), StructField("work_center", _S),
-    StructField("jobs", _A), StructField("job_operations", _A), StructField("op_group", _S),
-    StructField("part_number", _S), StructField("order_quantity", _I), StructField("clock", _L),
-    StructField("motor_s", _L), StructField("stopped_at", _L), StructField("ups", _I),
-    StructField("downs", _I), StructField("qty", _I),
-])
+_STATE_TYPES = {
+    "profile": _S, "state": _S, "level": BooleanType(), "on_at": _L, "start_seq": _L, "started_at": _L,
+    "employee": _S, "work_center": _S, "jobs": _A, "job_operations": _A, "op_group": _S, "part_number": _S,
+    "order_quantity": _I, "clock": _L, "motor_s": _L, "stopped_at": _L, "ups": _I, "downs": _I, "qty": _I,
+    "rd_level": BooleanType(), "rd_first": _L, "rd_qual": _I,
+}
+STATE_SCHEMA = StructType([StructField("device_id", _S)] + [StructField(k, _STATE_TYPES[k]) for k in STATE_FIELDS])
 
 STATUS_SCHEMA = StructType([
     StructField("device_id", _S), StructField("state", _S), StructField("start_seq", _L),
@@ -94,8 +93,10 @@ def _work(row) -> dict:
 
 def _run(fold: DeviceFold, pdf: pd.DataFrame) -> None:
     pdf = pdf.sort_values(["ts_us", "seq"], kind="mergesort")
+    has_level = "level" in pdf.columns
     for r in pdf.itertuples(index=False):
-        fold.step(r.kind, int(r.ts_us), int(r.seq), _work(r) if r.kind == "start" else None)
+        fold.step(r.kind, int(r.ts_us), int(r.seq), _work(r) if r.kind == "start" else None,
+                  bool(r.level) if has_level and r.kind == "reading" else None)
 
 
 def _sessions_frame(device_id: str, rows: list) -> pd.DataFrame:
@@ -123,9 +124,16 @@ def with_timestamps(df: DataFrame) -> DataFrame:
 
 
 def all_sessions(events: DataFrame, devices: DataFrame) -> DataFrame:
-    """Every session of every registered terminal (both profiles), whole history."""
+    """Every session of every registered terminal (both profiles), whole history.
+
+    The result is checkpointed to the shared folder: reports join sessions
+    with things derived from the same sessions, and the fold should run once
+    for all of them (a plan that evaluates the pandas fold twice and joins
+    the two results is not reliable).
+    """
+    shared_dir(events.sparkSession)
     folded = fold_input(events, devices).groupBy("device_id").applyInPandas(_fold_device, SESSION_SCHEMA)
-    return with_timestamps(folded)
+    return with_timestamps(folded.checkpoint(eager=True))
 
 
 MOTOR_SESSION_COLUMNS = ["device_id", "start_seq", "started_at", "stopped_at", "ended_at", "outcome", "employee",
@@ -223,63 +231,97 @@ def live_terminal_status(events: DataFrame, devices: DataFrame, as_of: str) -> D
 
 # ----------------------------------------------------------- day carry-over
 
-def _fold_day(key, events_pdf: pd.DataFrame, state_pdf: pd.DataFrame) -> pd.DataFrame:
-    """One device, one day: start from the carried state, emit closed sessions
-    and the state to carry on (as rows of one frame, told apart by ``kind``)."""
-    device_id = key[0]
-    if len(state_pdf):
-        st = state_from_row(state_pdf.iloc[0].to_dict())
-    else:
-        st = DeviceState(profile=events_pdf["profile"].iloc[0])
-    fold = DeviceFold(st)
-    if len(events_pdf):
-        _run(fold, events_pdf)
-    sessions = _sessions_frame(device_id, fold.out)
-    sessions.insert(0, "kind", "session")
-    state = pd.DataFrame([state_row(fold.st)])
-    state["device_id"] = device_id
-    return pd.concat([sessions, _state_as_session_row(state)], ignore_index=True)
-
-
-CARRY_SCHEMA = StructType([StructField("kind", _S)] + SESSION_SCHEMA.fields + [
-    StructField(f"st_{f.name}", f.dataType) for f in STATE_SCHEMA.fields if f.name != "device_id"])
-
-
-def _state_as_session_row(state: pd.DataFrame) -> pd.DataFrame:
-    row = {f.name: None for f in CARRY_SCHEMA.fields}
-    s = state.iloc[0].to_dict()
-    row["kind"] = "state"
-    row["device_id"] = s["device_id"]
-    for k in STATE_FIELDS:
-        row[f"st_{k}"] = s[k]
-    return pd.DataFrame([row])
+def raw_fold_input(events: DataFrame, devices: DataFrame) -> DataFrame:
+    """Key events and raw readings of registered terminals (for folds that
+    debounce inside the state machine: day by day, or streaming)."""
+    prof = signals.device_profiles(devices).select("device_id", "profile")
+    ev = events.where(F.col("kind").isin(KEY_KINDS) | ((F.col("kind") == "signal") & F.col("level").isNotNull()))
+    return ev.join(prof, "device_id", "inner").select(
+        "device_id", "profile", F.unix_micros("ts").alias("ts_us"), "seq",
+        F.when(F.col("kind") == "signal", F.lit("reading")).otherwise(F.col("kind")).alias("kind"),
+        "level", *WORK_FIELDS)
+
+
+def _state_frame(rows: list[dict]) -> pd.DataFrame:
+    cols = [f.name for f in STATE_SCHEMA.fields]
+    df = pd.DataFrame(rows, columns=cols)
+    for c in cols:
+        t = _STATE_TYPES.get(c)
+        if isinstance(t, LongType):
+            df[c] = df[c].astype("Int64")
+        elif isinstance(t, IntegerType):
+            df[c] = df[c].astype("Int32")
+        elif isinstance(t, BooleanType):
+            df[c] = df[c].astype("boolean")
+    return df
+
+
+def _clean(v):
+    if v is None:
+        return None
+    if isinstance(v, float) and pd.isna(v):
+        return None
+    if v is pd.NA:
+        return None
+    return v
 
 
 def fold_day(day_events: DataFrame, carried: DataFrame) -> DataFrame:
-    """Fold one day's control events from the carried per-device state.
+    """Fold one day's raw events from each device's carried state.
 
-    Returns rows of ``CARRY_SCHEMA``: ``kind='session'`` for sessions ended
-    that day and ``kind='state'`` for each device's state at the day's end.
+    Returns rows of ``CARRY_SCHEMA``: sessions that ended during the day
+    (``kind='session'``) and every device's state at the day's end
+    (``kind='state'``); devices without events keep their state.
     """
     def run(key, ev: pd.DataFrame, st: pd.DataFrame) -> pd.DataFrame:
-        out = _fold_day(key, ev, st)
-        for f in CARRY_SCHEMA.fields:
-            if f.name not in out.columns:
-                out[f.name] = None
+        device_id = key[0]
+        if len(st):
+            state = state_from_row({k: _clean(v) for k, v in st.iloc[0].to_dict().items()})
+        else:
+            state = DeviceState(profile=ev["profile"].iloc[0])
+        fold = DeviceFold(state)
+        if len(ev):
+            _run(fold, ev)
+        sess = _sessions_frame(device_id, fold.out)
+        sess.insert(0, "kind", "session")
+        row = state_row(fold.st)
+        row["device_id"] = device_id
+        stf = _state_frame([row])
+        stf.insert(0, "kind", "state")
+        with warnings.catch_warnings():
+            warnings.simplefilter("ignore", FutureWarning)
+            out = pd.concat([sess, stf], ignore_index=True)
         return out[[f.name for f in CARRY_SCHEMA.fields]]
+
     return day_events.groupBy("device_id").cogroup(carried.groupBy("device_id")).applyInPandas(run, CARRY_SCHEMA)
 
 
-def finish_states(carried: DataFrame, as_of_us: int) -> DataFrame:
+_SESSION_NAMES = {f.name for f in SESSION_SCHEMA.fields}
+CARRY_SCHEMA = StructType([StructField("kind", _S)] + SESSION_SCHEMA.fields + [
+    f for f in STATE_SCHEMA.fields if f.name not in _SESSION_NAMES])
+
+
+def carry_sessions(carry: DataFrame) -> DataFrame:
+    return carry.where(F.col("kind") == "session").select(*[f.name for f in SESSION_SCHEMA.fields])
+
+
+def carry_states(carry: DataFrame) -> DataFrame:
+    """State rows of a day's output.  Columns shared with sessions (work
+    fields, start_seq, ...) hold the state's values on these rows."""
+    return carry.where(F.col("kind") == "state").select(*[f.name for f in STATE_SCHEMA.fields])
+
+
+def finish_states(carried: DataFrame) -> DataFrame:
     """Close what is still open at the end of input (elapsed-time timeouts and
     open motor-time sessions), as the whole-history fold does."""
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        rows = []
+        frames = []
         for rec in pdf.to_dict("records"):
-            fold = DeviceFold(state_from_row(rec))
+            fold = DeviceFold(state_from_row({k: _clean(v) for k, v in rec.items()}))
             fold.finish()
-            rows.append(_sessions_frame(rec["device_id"], fold.out))
-        return pd.concat(rows, ignore_index=True) if rows else _sessions_frame("", [])
+            frames.append(_sessions_frame(rec["device_id"], fold.out))
+        frames = [f for f in frames if len(f)]
+        return pd.concat(frames, ignore_index=True) if frames else _sessions_frame("", [])
     return carried.groupBy("device_id").applyInPandas(run, SESSION_SCHEMA)
 
 

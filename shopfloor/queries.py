@@ -12,9 +12,10 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .operators import dispatch, ingest, ledger, reports, sessions, signals
-from .plans import ingestion, loads
+from .plans import booking, carryover, ingestion, loads
 from .session import job_dir, use_utc
 from .sources import sinks
 from .sources.tables import Erp
@@ -332,3 +333,46 @@ def timed_out_hours_daily(spark: SparkSession, base: str) -> DataFrame:
 def off_center_sessions(spark: SparkSession, base: str) -> DataFrame:
     erp = _erp(spark, base)
     return sessions.off_center_sessions(_sessions(spark, base), erp.job_operation)
+
+
+def sessions_by_day_carryover(spark: SparkSession, base: str) -> DataFrame:
+    """Fold one UTC day at a time with carried device state (written per day)."""
+    erp = _erp(spark, base)
+    root = output_dir(spark, "sessions_by_day", base)
+    s = sessions.with_timestamps(carryover.sessions_by_day(erp.terminal_event, erp.center_device, root))
+    seconds = F.when(F.col("profile") == "motor", F.col("motor_seconds")) \
+        .otherwise(F.floor(F.col("elapsed_ms") / 1000).cast("long"))
+    return s.select("device_id", "start_seq", "profile", "started_at", "ended_at", "outcome", "employee",
+                    "work_center", seconds.alias("seconds"))
+
+
+def _union_sessions_view(s: DataFrame) -> DataFrame:
+    seconds = F.when(F.col("profile") == "motor", F.col("motor_seconds")) \
+        .otherwise(F.floor(F.col("elapsed_ms") / 1000).cast("long"))
+    return s.select("device_id", "start_seq", "profile", "started_at", "ended_at", "outcome", "employee",
+                    "work_center", seconds.alias("seconds"))
+
+
+def book_motor_time_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Book submitted motor-time sessions (ledger append, quarantine, bookings)."""
+    erp = _erp(spark, base)
+    out = booking.book_motor_time_sessions(_sessions(spark, base), erp, output_dir(spark, "book_motor", base))
+    return out.select("device_id", "start_seq", "employee", "work_center", "job", "job_operation",
+                      "order_quantity", "completed_quantity", "motor_time_seconds", "actual_run_hrs", "status",
+                      "booked", "reject_reason", "record_id")
+
+
+def book_elapsed_time_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Send closed elapsed-time sessions' reports through the report checks and book them."""
+    erp = _erp(spark, base)
+    out = booking.book_elapsed_time_sessions(_sessions(spark, base), erp, output_dir(spark, "book_elapsed", base),
+                                             AS_OF)
+    return out.select("device_id", "start_seq", "ended_at", "report", "accepted", "reject_reason",
+                      "actual_run_hrs")
+
+
+def replay_unrecorded_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Closed sessions missing from the ledger, re-sent to the ingestion inbox."""
+    erp = _erp(spark, base)
+    inbox = os.path.join(output_dir(spark, "replay_unrecorded_sessions", base), "inbox")
+    return booking.replay_unrecorded_sessions(_sessions(spark, base), erp.time_ledger, inbox)
