@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import dispatch, ingest, ledger, reports, sessions, signals
-from .plans import booking, carryover, ingestion, loads
+from .plans import booking, carryover, documents, ingestion, loads, snapshots
 from .session import job_dir, use_utc
 from .sources import sinks
 from .sources.tables import Erp
@@ -376,3 +376,22 @@ def replay_unrecorded_sessions(spark: SparkSession, base: str) -> DataFrame:
     erp = _erp(spark, base)
     inbox = os.path.join(output_dir(spark, "replay_unrecorded_sessions", base), "inbox")
     return booking.replay_unrecorded_sessions(_sessions(spark, base), erp.time_ledger, inbox)
+
+
+def publish_assignment_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Write one dispatch document per work center (text per center folder)."""
+    erp = _erp(spark, base)
+    root = output_dir(spark, "assignment_documents", base)
+    docs = documents.assignment_documents(erp, AS_OF)
+    table = os.path.join(root, "table")
+    docs.write.mode("overwrite").parquet(table)
+    stored = spark.read.parquet(table)
+    documents.write_documents(stored, os.path.join(root, "by_center"))
+    return stored
+
+
+def assignment_snapshot_replay(spark: SparkSession, base: str) -> DataFrame:
+    """Apply accepted reports day by day, publishing each day's snapshot."""
+    erp = _erp(spark, base)
+    d = ingest.ingest_decisions(ingest.parse_time_reports(erp.raw_report), erp, AS_OF)
+    return snapshots.replay_days(erp.emp_assignment, d, output_dir(spark, "assignment_snapshots", base))
