@@ -68,6 +68,7 @@ STATE_FIELDS = [f.name for f in fields(DeviceState)]
 class DeviceFold:
     st: DeviceState
     out: list = field(default_factory=list)
+    runs: list = field(default_factory=list)
 
     # ------------------------------------------------------------ sessions
     def _emit(self, outcome: str, ended_at: int | None, elapsed_ms: int | None) -> None:
@@ -109,6 +110,8 @@ class DeviceFold:
         motor = s.profile == "motor"
         if not on and motor and s.state == "monitoring" and s.level and s.on_at is not None:
             s.motor_s += (ts - max(s.on_at, s.started_at)) // US
+        if not on and s.level and s.on_at is not None:
+            self.runs.append((s.on_at, ts))
         s.level = on
         s.on_at = ts if on else None
         if on and not motor and s.state == "enabled":

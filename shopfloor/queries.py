@@ -395,3 +395,62 @@ def assignment_snapshot_replay(spark: SparkSession, base: str) -> DataFrame:
     erp = _erp(spark, base)
     d = ingest.ingest_decisions(ingest.parse_time_reports(erp.raw_report), erp, AS_OF)
     return snapshots.replay_days(erp.emp_assignment, d, output_dir(spark, "assignment_snapshots", base))
+
+
+# ----------------------------------------------------------------- streaming
+
+def _terminal_stream(spark: SparkSession, base: str, name: str) -> str:
+    from .sources.tables import table_path
+    from .streaming import terminal
+    erp = _erp(spark, base)
+    root = output_dir(spark, name, base)
+    terminal.finish(spark, [table_path(base, "terminal_event")], erp.center_device, root, AS_OF)
+    return root
+
+
+def stream_terminal_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Sessions emitted once by the continuous fold, after draining the stream."""
+    from .streaming import terminal
+    root = _terminal_stream(spark, base, "terminal_stream")
+    s = sessions.with_timestamps(terminal.stream_sessions(spark, root).drop("batch"))
+    seconds = F.when(F.col("profile") == "motor", F.col("motor_seconds")) \
+        .otherwise(F.floor(F.col("elapsed_ms") / 1000).cast("long"))
+    return s.select("device_id", "start_seq", "profile", "employee", "work_center", "started_at", "ended_at",
+                    "outcome", seconds.alias("seconds"),
+                    F.when(F.col("profile") == "motor", F.col("completed_quantity")).alias("completed_quantity"))
+
+
+def stream_live_status(spark: SparkSession, base: str) -> DataFrame:
+    """Each registered terminal's latest status from the continuous fold."""
+    from .functions.exprs import hms
+    from .streaming import terminal
+    erp = _erp(spark, base)
+    root = _terminal_stream(spark, base, "terminal_stream")
+    st = terminal.stream_status(spark, root)
+    reg = signals.device_profiles(erp.center_device).select("device_id").distinct()
+    j = reg.join(st, "device_id", "left")
+    secs = F.coalesce(F.col("seconds_so_far"), F.lit(0).cast("long"))
+    return j.select("device_id", F.coalesce("state", F.lit("idle")).alias("state"), "start_seq", "employee",
+                    "job_operations", F.coalesce("motor_on", F.lit(False)).alias("motor_on"),
+                    secs.alias("seconds_so_far"), hms(secs).alias("display"))
+
+
+def stream_center_motor_minutes(spark: SparkSession, base: str) -> DataFrame:
+    """Motor seconds per center and 15-minute window, appended once final."""
+    from .streaming import terminal
+    root = _terminal_stream(spark, base, "terminal_stream")
+    return terminal.stream_windows(spark, root)
+
+
+def center_motor_minutes(spark: SparkSession, base: str) -> DataFrame:
+    """Batch form of the 15-minute motor windows (same definition as the stream)."""
+    from .streaming import terminal
+    erp = _erp(spark, base)
+    runs = signals.motor_run_intervals(erp.terminal_event, erp.center_device).where(F.col("off_at").isNotNull())
+    center = erp.center_device.select("device_id", F.col("work_center").alias("center"))
+    r = runs.join(center, "device_id").select("center", F.unix_micros("on_at").alias("on_at"),
+                                              F.unix_micros("off_at").alias("off_at"))
+    w = terminal._windows_of(r).groupBy("work_center", "window_us").agg(
+        F.sum("seconds").alias("motor_seconds"), F.count(F.lit(1)).alias("runs"))
+    return w.where(F.col("motor_seconds") > 0).select(
+        "work_center", F.timestamp_micros("window_us").alias("window_start"), "motor_seconds", "runs")
