@@ -454,3 +454,33 @@ def center_motor_minutes(spark: SparkSession, base: str) -> DataFrame:
         F.sum("seconds").alias("motor_seconds"), F.count(F.lit(1)).alias("runs"))
     return w.where(F.col("motor_seconds") > 0).select(
         "work_center", F.timestamp_micros("window_us").alias("window_start"), "motor_seconds", "runs")
+
+
+def stream_event_dedup(spark: SparkSession, base: str) -> DataFrame:
+    """Terminal events once each, from the stream's append-only sink."""
+    from .sources.tables import table_path
+    from .streaming import ledger as stream_ledger
+    _erp(spark, base)
+    root = output_dir(spark, "stream_event_dedup", base)
+    return stream_ledger.dedup_events(spark, table_path(base, "terminal_event"), root)
+
+
+def stream_daily_center_report(spark: SparkSession, base: str) -> DataFrame:
+    """The daily center report maintained per micro-batch of ledger rows."""
+    from .sources.tables import table_path
+    from .streaming import ledger as stream_ledger
+    erp = _erp(spark, base)
+    root = output_dir(spark, "stream_daily_center_report", base)
+    out = stream_ledger.daily_report_stream(spark, table_path(base, "time_ledger"), erp.work_center, root)
+    return out.select("work_center", "day", "operators", "operations", "pieces", "motor_seconds", "total_hours",
+                      "mean_hours", "last_activity")
+
+
+def stream_time_report_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Report ingestion run per micro-batch; the decisions of every report."""
+    from .sources.tables import table_path
+    from .streaming import ledger as stream_ledger
+    erp = _erp(spark, base)
+    root = output_dir(spark, "stream_time_report_ingest", base)
+    out = stream_ledger.ingest_stream(spark, table_path(base, "raw_report"), erp, root, AS_OF)
+    return out.select(*ingest.DECISION_COLUMNS)
