@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import dispatch, ingest, ledger, reports, sessions, signals
+from .operators import dispatch, ingest, ledger, planning, reports, sessions, signals
 from .plans import booking, carryover, documents, ingestion, loads, snapshots
 from .session import job_dir, use_utc
 from .sources import sinks
@@ -484,3 +484,13 @@ def stream_time_report_ingest(spark: SparkSession, base: str) -> DataFrame:
     root = output_dir(spark, "stream_time_report_ingest", base)
     out = stream_ledger.ingest_stream(spark, table_path(base, "raw_report"), erp, root, AS_OF)
     return out.select(*ingest.DECISION_COLUMNS)
+
+
+# ------------------------------------------------------------------ planning
+
+def run_hours_model(spark: SparkSession, base: str) -> DataFrame:
+    return planning.run_hours_model(_erp(spark, base))
+
+
+def session_hours_forecast(spark: SparkSession, base: str) -> DataFrame:
+    return planning.session_hours_forecast(_erp(spark, base))
