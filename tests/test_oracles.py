@@ -1,4 +1,4 @@
-"""Each query with reference SQL equals that SQL run by DuckDB on the same tables,
+"""Each query that has a SQL statement of its result equals that SQL run by DuckDB on the same tables,
 on the smallest tables and on the odd copy (nulls, repeated rows and keys)."""
 
 from __future__ import annotations
