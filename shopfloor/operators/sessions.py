@@ -66,7 +66,8 @@ TS_COLUMNS = ["started_at", "stopped_at", "ended_at", "motor_from"]
 def fold_input(events: DataFrame, devices: DataFrame) -> DataFrame:
     """Key events and acted-on level changes of registered terminals, one row each."""
     prof = signals.device_profiles(devices).select("device_id", "profile")
-    keys = (signals.by_device(events).where(F.col("kind").isin(KEY_KINDS))
+    keys = (signals.by_device(events.where(F.col("kind").isin(KEY_KINDS))
+                              .select("device_id", "seq", "ts", "kind", *WORK_FIELDS))
             .join(prof, "device_id", "inner")
             .select("device_id", "profile", F.unix_micros("ts").alias("ts_us"), "seq", "kind",
                     *WORK_FIELDS))

@@ -21,7 +21,12 @@ CONFIRMATIONS = 2
 
 
 def by_device(events: DataFrame) -> DataFrame:
-    """Events once each (exact copies share device_id and seq), clustered by device."""
+    """Events once each (exact copies share device_id and seq), clustered by device.
+
+    Filter and project before calling: copies are exact, so dropping them
+    after a filter is the same as before it, and the shuffle carries only
+    the columns needed.
+    """
     return events.repartition("device_id").dropDuplicates(["device_id", "seq"])
 
 
@@ -31,8 +36,8 @@ def _order():
 
 def readings(events: DataFrame) -> DataFrame:
     """Motor readings: signal rows with a level, once each, clustered by device."""
-    return by_device(events).where((F.col("kind") == F.lit("signal")) & F.col("level").isNotNull()) \
-        .select("device_id", "seq", "ts", "level")
+    return by_device(events.where((F.col("kind") == F.lit("signal")) & F.col("level").isNotNull())
+                     .select("device_id", "seq", "ts", "level"))
 
 
 def debounce_signal(events: DataFrame, hold_ms: int = HOLD_MS, confirmations: int = CONFIRMATIONS) -> DataFrame:
@@ -77,13 +82,33 @@ def device_profiles(devices: DataFrame) -> DataFrame:
         .where(F.col("profile").isNotNull())
 
 
-def level_changes(events: DataFrame, devices: DataFrame) -> DataFrame:
+def level_changes(events: DataFrame, devices: DataFrame, hold_ms: int = HOLD_MS,
+                  confirmations: int = CONFIRMATIONS) -> DataFrame:
     """The level changes each terminal type acts on: debounced for elapsed-time
-    terminals, raw for motor-time terminals; unregistered devices left out."""
+    terminals, raw flips for motor-time terminals; unregistered devices left out.
+
+    One shuffle by device and one ordered pass compute both kinds.
+    """
     prof = device_profiles(devices).select("device_id", "profile")
-    deb = debounce_signal(events).join(prof.where(F.col("profile") == "elapsed"), "device_id", "left_semi")
-    raw = raw_changes(events).join(prof.where(F.col("profile") == "motor"), "device_id", "left_semi")
-    return deb.unionByName(raw)
+    r = readings(events).join(prof, "device_id", "inner")
+    w = _order()
+    r = r.withColumn("_prev", F.lag("level").over(w))
+    r = r.withColumn("_new_run", F.coalesce(F.col("_prev") != F.col("level"), F.lit(True)))
+    r = r.withColumn("_run", F.sum(F.col("_new_run").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    run = Window.partitionBy("device_id", "_run")
+    r = r.withColumn("_run_start", F.min("ts").over(run))
+    hold = F.expr(f"INTERVAL {int(hold_ms) * 1000} MICROSECONDS")
+    r = r.withColumn("_qual", F.col("ts") >= F.col("_run_start") + hold)
+    r = r.withColumn("_qn", F.sum(F.col("_qual").cast("int")).over(
+        run.orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, 0)))
+    raw_flip = (F.col("profile") == "motor") & (F.col("level") != F.coalesce(F.col("_prev"), F.lit(False)))
+    confirming = (F.col("profile") == "elapsed") & F.col("_qual") & (F.col("_qn") == confirmations)
+    c = r.where(raw_flip | confirming).select("device_id", "profile", "seq", "ts", "level")
+    # Elapsed-time terminals: a confirming run changes the level only if it
+    # differs from the previous confirming run's level.
+    c = c.withColumn("_prev_c", F.coalesce(F.lag("level").over(_order()), F.lit(False)))
+    keep = (F.col("profile") == "motor") | (F.col("level") != F.col("_prev_c"))
+    return c.where(keep).select("device_id", "seq", F.col("ts").alias("changed_at"), "level")
 
 
 def pair_runs(changes: DataFrame) -> DataFrame:
