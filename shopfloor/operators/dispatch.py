@@ -236,8 +236,14 @@ def _assignment_members(erp: Erp, dedupe: bool) -> DataFrame:
     if dedupe:
         expandable = expandable.where(F.col("job_operation").isNull())
     pairs = expandable.join(members, expandable["op_group"] == members["_m_group"], "inner").drop("_m_group")
-    lonely = a.join(pairs.select("assignment_id").distinct(), "assignment_id", "left_anti") \
-        .withColumn("member_operation", F.lit(None).cast("string"))
+    # Assignments that do not expand: no group, not expandable, or a group
+    # without member operations (checked against the distinct groups only).
+    groups = members.select("_m_group").distinct()
+    not_expanded = a.where(F.col("op_group").isNull())
+    if dedupe:
+        not_expanded = not_expanded.unionByName(a.where(F.col("op_group").isNotNull() & F.col("job_operation").isNotNull()))
+    no_members = expandable.join(groups, expandable["op_group"] == groups["_m_group"], "left_anti")
+    lonely = not_expanded.unionByName(no_members).withColumn("member_operation", F.lit(None).cast("string"))
     return pairs.unionByName(lonely)
 
 

@@ -63,24 +63,19 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.createDataFrame([], schema)
 
 
-def append_new(df: DataFrame, path: str, key: list[str], partition_cols: list[str] | None = None) -> int:
+def append_new(df: DataFrame, path: str, key: list[str], partition_cols: list[str] | None = None) -> None:
     """Append the rows of ``df`` whose key is not stored at ``path`` yet.
 
     The keys are checked against what is already committed, so rerunning a
-    batch (or replaying a micro-batch) appends nothing twice.  Returns the
-    number of rows appended.
+    batch (or replaying a micro-batch) appends nothing twice.
     """
     spark = df.sparkSession
     stored = read_or_empty(spark, path, df.schema)
-    fresh = df.join(stored.select(*key), key, "left_anti").cache()
-    n = fresh.count()
-    if n:
-        w = fresh.write.mode("append")
-        if partition_cols:
-            w = w.partitionBy(*partition_cols)
-        w.parquet(path)
-    fresh.unpersist()
-    return n
+    fresh = df.join(stored.select(*key), key, "left_anti")
+    w = fresh.write.mode("append")
+    if partition_cols:
+        w = w.partitionBy(*partition_cols)
+    w.parquet(path)
 
 
 def publish(df: DataFrame, root: str, version: str) -> str:
