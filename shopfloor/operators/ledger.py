@@ -86,17 +86,28 @@ def duplicate_bookings(erp: Erp, within_seconds: int = 60) -> DataFrame:
     """Ledger rows repeating an earlier booking of the same work within a minute.
 
     The nearest earlier row of the same booking key in (record_date,
-    record_id) order is the previous row of that key, so a ``lag`` over the
-    key (nulls compare equal in window partitions) finds it.
+    record_id) order is the previous row of that key.  So that one heavily
+    repeated booking does not land in one task, rows are split into
+    ``within_seconds`` buckets per key: the previous row is either the
+    previous row inside the bucket (a window over key and bucket) or the last
+    row of the key's previous bucket (an aggregate joined back); anything
+    older is too old anyway.
     """
-    w = Window.partitionBy(*BOOKING_KEY).orderBy(F.col("record_date").asc_nulls_first(), "record_id")
-    x = erp.time_ledger.select(
-        "record_id", "record_date",
-        F.lag("record_id").over(w).alias("earlier_record_id"),
-        F.lag("record_date").over(w).alias("_earlier_date"))
-    gap = seconds_between("_earlier_date", "record_date")
-    return x.where(F.col("earlier_record_id").isNotNull() & (gap <= within_seconds)) \
-        .select("record_id", "earlier_record_id", gap.alias("gap_seconds"))
+    step = int(within_seconds) * 1_000_000
+    x = erp.time_ledger.select(*BOOKING_KEY, "record_id", "record_date").withColumn(
+        "_b", F.floor(F.unix_micros("record_date") / step))
+    w = Window.partitionBy(*BOOKING_KEY, "_b").orderBy(F.col("record_date").asc_nulls_first(), "record_id")
+    x = x.withColumn("_prev", F.lag(F.struct("record_date", "record_id")).over(w))
+    last = x.groupBy(*BOOKING_KEY, "_b").agg(F.max(F.struct("record_date", "record_id")).alias("_last"))
+    last = last.select(*[F.col(c).alias(f"_k_{c}") for c in BOOKING_KEY], (F.col("_b") + 1).alias("_k_b"), "_last")
+    first = x.where(F.col("_prev").isNull() & F.col("_b").isNotNull())
+    cond = [first[c].eqNullSafe(last[f"_k_{c}"]) for c in BOOKING_KEY] + [first["_b"] == last["_k_b"]]
+    from_prev_bucket = first.join(last, cond, "inner").select("record_id", "record_date", F.col("_last").alias("_e"))
+    in_bucket = x.where(F.col("_prev").isNotNull()).select("record_id", "record_date", F.col("_prev").alias("_e"))
+    cand = in_bucket.unionByName(from_prev_bucket)
+    gap = seconds_between(F.col("_e.record_date"), F.col("record_date"))
+    return cand.where(gap <= within_seconds).select(
+        "record_id", F.col("_e.record_id").alias("earlier_record_id"), gap.alias("gap_seconds"))
 
 
 def _violations(df: DataFrame, table: str, key: str, rule: Column | str, cond: Column) -> DataFrame:

@@ -2,8 +2,8 @@
 and link / registry quality of the event stream.
 
 All sequential logic here is window functions over one device's events in
-(ts, seq) order, evaluated in the JVM.  Events are shuffled once by device;
-dropping exact re-deliveries and every window reuse that partitioning.
+(ts, seq) order, evaluated in the JVM.  Exact re-deliveries are dropped with
+a partial aggregate first; the windows then share one shuffle by device.
 """
 
 from __future__ import annotations
@@ -21,13 +21,15 @@ CONFIRMATIONS = 2
 
 
 def by_device(events: DataFrame) -> DataFrame:
-    """Events once each (exact copies share device_id and seq), clustered by device.
+    """Events once each (exact copies share device_id and seq).
 
-    Filter and project before calling: copies are exact, so dropping them
-    after a filter is the same as before it, and the shuffle carries only
-    the columns needed.
+    Copies are collapsed by a partial aggregate in each input task before
+    any shuffle, so even a massively re-delivered event costs one row per
+    task downstream.  Filter and project before calling: copies are exact,
+    so dropping them after a filter is the same as before it, and the
+    shuffle carries only the columns needed.
     """
-    return events.repartition("device_id").dropDuplicates(["device_id", "seq"])
+    return events.dropDuplicates(["device_id", "seq"])
 
 
 def _order():
