@@ -39,7 +39,8 @@ def _number_literal(body: Column, name: str, value: Column) -> Column:
     return F.when(same, lit)
 
 
-def parse_time_reports(raw: DataFrame, keys: tuple[str, ...] = ("ingest_id",)) -> DataFrame:
+def parse_time_reports(raw: DataFrame, keys: tuple[str, ...] = ("ingest_id",),
+                       keep_body: bool = False) -> DataFrame:
     """Decode report bodies: one row per body, typed fields, ``is_object`` flag.
 
     A body counts when it parses as a JSON object with at least one field;
@@ -79,6 +80,8 @@ def parse_time_reports(raw: DataFrame, keys: tuple[str, ...] = ("ingest_id",)) -
                _field(F.col("_v"), "Timestamp", "bigint")).alias("device_uptime"),
         hours_exact.alias("hours_exact"),
     ]
+    if keep_body:
+        cols.append(F.col("body"))
     return t.select(*cols)
 
 
@@ -155,8 +158,9 @@ def ingest_decisions(parsed: DataFrame, erp: Erp, as_of: str, keys: tuple[str, .
     d = flagged.withColumn("reject_reason", reason).withColumn("accepted", F.col("reject_reason").isNull())
     acc = F.col("accepted")
     record_id = F.col("ingest_id") if "ingest_id" in keys else F.lit(None).cast("long")
+    extra = [F.when(~acc, F.col("body")).alias("body")] if "body" in parsed.columns else []
     return d.select(
-        *keys, "accepted", "reject_reason",
+        *keys, "accepted", "reject_reason", *extra,
         F.when(acc, record_id).alias("record_id"),
         F.when(acc, try_cast(F.round(F.col("hours_exact"), 4), "decimal(10,4)")).alias("actual_run_hrs"),
         F.when(acc, F.coalesce(F.col("received_at"), F.lit(as_of).cast("timestamp"))).alias("record_date"),
