@@ -69,6 +69,7 @@ class DeviceFold:
     st: DeviceState
     out: list = field(default_factory=list)
     runs: list = field(default_factory=list)
+    close_open_run: bool = False
 
     # ------------------------------------------------------------ sessions
     def _emit(self, outcome: str, ended_at: int | None, elapsed_ms: int | None) -> None:
@@ -157,6 +158,9 @@ class DeviceFold:
         elif kind == "stop":
             if s.state == "monitoring":
                 if motor:
+                    if self.close_open_run and s.level and s.on_at is not None:
+                        # Optionally a run still on at stop counts up to the stop.
+                        s.motor_s += (ts - max(s.on_at, s.started_at)) // US
                     s.state, s.stopped_at = "counting", ts
                 else:
                     self._emit("closed", ts, (ts - s.clock) // 1000)

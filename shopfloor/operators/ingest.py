@@ -327,6 +327,64 @@ def load_assignment_rows(incoming: DataFrame, erp: Erp, as_of: str) -> DataFrame
     return x.select(*cols, "accepted", "reject_reason")
 
 
+# Column limits and required columns of the master tables, as the ERP schema
+# declares them (VARCHAR lengths), with the parent each reference must name.
+MASTER_RULES = {
+    "employee": {"required": ["employee", "first_name", "last_name"],
+                 "lengths": {"employee": 50, "first_name": 100, "last_name": 100, "shift": 10, "email": 100,
+                             "phone": 20},
+                 "references": {}},
+    "work_shift": {"required": ["shift", "shift_name"], "lengths": {"shift": 10, "shift_name": 100},
+                   "references": {}},
+    "work_center": {"required": ["work_center"],
+                    "lengths": {"work_center": 100, "description": 500, "location": 200}, "references": {}},
+    "job": {"required": ["job", "part_number", "order_quantity"],
+            "lengths": {"job": 50, "part_number": 100, "customer": 200, "job_status": 50}, "references": {}},
+    "op_group": {"required": ["op_group", "name"], "lengths": {"op_group": 50, "name": 200, "description": 500},
+                 "references": {}},
+    "center_device": {"required": ["device_id", "work_center"],
+                      "lengths": {"device_id": 100, "work_center": 100, "device_name": 200, "device_type": 50,
+                                  "mac_address": 20, "ip_address": 50},
+                      "references": {"work_center": "work_center"}},
+}
+
+
+def load_master_rows(incoming: DataFrame, erp: Erp, name: str, as_of: str) -> DataFrame:
+    """Check incoming rows of a master table (employees, shifts, centers, jobs,
+    groups, terminals): missing required values, values over the column
+    length, repeated keys (all copies), then references.  Accepted rows get
+    ``as_of`` in absent creation and modification times.
+    """
+    rules = MASTER_RULES[name]
+    key = incoming.columns[0]
+    d = _duplicated(incoming, key)
+    x = incoming.join(d, incoming[key] == d[f"_dup_{key}"], "left").withColumn("_dup", F.col(f"_dup_{key}").isNotNull())
+    checks = []
+    missing = F.lit(False)
+    types = dict(incoming.dtypes)
+    for c in rules["required"]:
+        if c not in types:
+            missing = F.lit(True)
+        else:
+            missing = missing | (F.col(c).isNull() if types[c] != "string" else blank(c))
+    checks.append((missing, "missing_required"))
+    too_long = F.lit(False)
+    for c, n in rules["lengths"].items():
+        if c in types:
+            too_long = too_long | F.coalesce(F.length(c) > n, F.lit(False))
+    checks.append((too_long, "too_long"))
+    checks.append((F.col("_dup"), "duplicate_key"))
+    for col, parent in rules["references"].items():
+        flag = f"_no_{col}"
+        x = _absent(x, col, getattr(erp, parent), parent, flag)
+        checks.append((F.col(flag), f"{parent}_not_found"))
+    now = F.lit(as_of).cast("timestamp")
+    x = x.withColumn("reject_reason", _first_reason(checks)).withColumn("accepted", F.col("reject_reason").isNull())
+    cols = [F.when(F.col("accepted"), F.coalesce(F.col(c), now)).otherwise(F.col(c)).alias(c)
+            if c in ("created_date", "last_modified", "registered_date") else F.col(c) for c in incoming.columns]
+    return x.select(*cols, "accepted", "reject_reason")
+
+
 # ----------------------------------------------------------------- monitoring
 
 def resent_reports(raw: DataFrame) -> DataFrame:

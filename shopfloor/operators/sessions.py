@@ -113,27 +113,33 @@ def _sessions_frame(device_id: str, rows: list) -> pd.DataFrame:
     return df[cols]
 
 
-def _fold_device(pdf: pd.DataFrame) -> pd.DataFrame:
-    fold = DeviceFold(DeviceState(profile=pdf["profile"].iloc[0]))
-    _run(fold, pdf)
-    fold.finish()
-    return _sessions_frame(pdf["device_id"].iloc[0], fold.out)
+def _fold_devices(close_open_run: bool):
+    def fold_device(pdf: pd.DataFrame) -> pd.DataFrame:
+        fold = DeviceFold(DeviceState(profile=pdf["profile"].iloc[0]), close_open_run=close_open_run)
+        _run(fold, pdf)
+        fold.finish()
+        return _sessions_frame(pdf["device_id"].iloc[0], fold.out)
+    return fold_device
 
 
 def with_timestamps(df: DataFrame) -> DataFrame:
     return df.select(*[F.timestamp_micros(c).alias(c) if c in TS_COLUMNS else F.col(c) for c in df.columns])
 
 
-def all_sessions(events: DataFrame, devices: DataFrame) -> DataFrame:
+def all_sessions(events: DataFrame, devices: DataFrame, close_open_run: bool = False) -> DataFrame:
     """Every session of every registered terminal (both profiles), whole history.
 
+    ``close_open_run`` makes a motor run still on at a motor-time stop count
+    up to the stop (by default it counts nothing).
+
     The result is checkpointed to the shared folder: reports join sessions
     with things derived from the same sessions, and the fold should run once
     for all of them (a plan that evaluates the pandas fold twice and joins
     the two results is not reliable).
     """
     shared_dir(events.sparkSession)
-    folded = fold_input(events, devices).groupBy("device_id").applyInPandas(_fold_device, SESSION_SCHEMA)
+    folded = fold_input(events, devices).groupBy("device_id").applyInPandas(
+        _fold_devices(close_open_run), SESSION_SCHEMA)
     return with_timestamps(folded.checkpoint(eager=True))
 
 

@@ -7,8 +7,8 @@ from shopfloor.operators.fold import DeviceFold, DeviceState
 S = 1_000_000
 
 
-def run(profile, trace):
-    fold = DeviceFold(DeviceState(profile=profile))
+def run(profile, trace, close_open_run=False):
+    fold = DeviceFold(DeviceState(profile=profile), close_open_run=close_open_run)
     for i, (t, kind) in enumerate(trace):
         level = None
         if kind in ("r1", "r0"):
@@ -27,6 +27,8 @@ def test_motor_time_counts_whole_runs_inside_the_session():
 def test_motor_time_drops_a_run_still_on_at_stop():
     out = run("motor", [(0, "start"), (10, "on"), (50, "stop"), (55, "submit")])
     assert out[0]["motor_seconds"] == 0
+    out = run("motor", [(0, "start"), (10, "on"), (50, "stop"), (55, "submit")], close_open_run=True)
+    assert out[0]["motor_seconds"] == 40
 
 
 def test_motor_on_before_start_counts_from_start():

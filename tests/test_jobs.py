@@ -111,3 +111,13 @@ def test_parse_and_validate_made_up_bodies(spark):
     for i, _, reason in bodies:
         assert v[i]["reject_reason"] == reason, i
     assert v[7]["hours"] == 1.5 and v[11]["hours"] == 0.0 and v[10]["hours"] == 24.0
+
+
+def test_master_row_loads_quarantine_bad_rows(spark):
+    from shopfloor.sources.tables import Erp
+    erp = Erp(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    # Made-up incoming employees: a good one, a repeated key, a blank name, an over-long id.
+    rows = [("N1", "Ana", "Lopez"), ("N2", "Bo", "X"), ("N2", "Bo", "Y"), ("N3", "", "Z"), ("N" * 60, "C", "D")]
+    inc = spark.createDataFrame(rows, "employee string, first_name string, last_name string")
+    got = {(r["employee"], r["reject_reason"]) for r in ingest.load_master_rows(inc, erp, "employee", "2026-03-05").collect()}
+    assert got == {("N1", None), ("N2", "duplicate_key"), ("N3", "missing_required"), ("N" * 60, "too_long")}
