@@ -160,9 +160,13 @@ def _device_step(key, frames, state):
     yield out[OUT_COLUMNS]
 
 
-def file_stream(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A parquet stream over a folder, or over one file (its folder, filtered)."""
+def file_stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
+    """A parquet stream over a folder, or over one file (its folder, filtered).
+
+    ``max_files`` caps the files per micro-batch (arrival pacing)."""
     r = spark.readStream.schema(schema)
+    if max_files:
+        r = r.option("maxFilesPerTrigger", max_files)
     if path.endswith(".parquet") and not path.endswith("/"):
         folder, name = os.path.split(path)
         if os.path.isfile(path) or "://" in path:
@@ -170,9 +174,9 @@ def file_stream(spark: SparkSession, path: str, schema) -> DataFrame:
     return r.parquet(path)
 
 
-def event_stream(spark: SparkSession, sources: list[str]) -> DataFrame:
+def event_stream(spark: SparkSession, sources: list[str], max_files: int | None = None) -> DataFrame:
     """Terminal events from parquet files or folders, read as one stream."""
-    streams = [file_stream(spark, p, TERMINAL_EVENT) for p in sources]
+    streams = [file_stream(spark, p, TERMINAL_EVENT, max_files) for p in sources]
     out = streams[0]
     for s in streams[1:]:
         out = out.unionByName(s)
@@ -258,7 +262,7 @@ def _sink(root: str):
 def run_terminal_stream(spark: SparkSession, sources: list[str], devices: DataFrame, root: str,
                         max_files: int | None = None) -> None:
     """Run the stream over everything available now (restartable from its checkpoint)."""
-    ev = event_stream(spark, sources)
+    ev = event_stream(spark, sources, max_files)
     out = folded_stream(ev, devices)
     w = out.writeStream.foreachBatch(_sink(root)).option("checkpointLocation", os.path.join(root, "checkpoint"))
     q = w.trigger(availableNow=True).start()
@@ -292,7 +296,8 @@ def _mkdir(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
 
 
-def finish(spark: SparkSession, sources: list[str], devices: DataFrame, root: str, end: str) -> None:
+def finish(spark: SparkSession, sources: list[str], devices: DataFrame, root: str, end: str,
+           max_files: int | None = None) -> None:
     """Drain the table, close the input at ``end``, and drain the close.
 
     The stream always reads the table and the job's control folder.  The
@@ -304,13 +309,13 @@ def finish(spark: SparkSession, sources: list[str], devices: DataFrame, root: st
     control = os.path.join(root, "control")
     _mkdir(spark, control)
     all_sources = sources + [control]
-    run_terminal_stream(spark, all_sources, devices, root)
+    run_terminal_stream(spark, all_sources, devices, root, max_files)
     for step in (1, 2):
         marker = os.path.join(root, f"control_written_{step}")
         if not sinks.exists(spark, marker):
             end_of_input(spark, devices if step == 1 else devices.limit(0), control, end, clock_seconds=step)
             sinks.write_text_file(spark, marker, end)
-        run_terminal_stream(spark, all_sources, devices, root)
+        run_terminal_stream(spark, all_sources, devices, root, max_files)
 
 
 def stream_sessions(spark: SparkSession, root: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shopfloor import queries
@@ -121,3 +122,22 @@ def test_master_row_loads_quarantine_bad_rows(spark):
     inc = spark.createDataFrame(rows, "employee string, first_name string, last_name string")
     got = {(r["employee"], r["reject_reason"]) for r in ingest.load_master_rows(inc, erp, "employee", "2026-03-05").collect()}
     assert got == {("N1", None), ("N2", "duplicate_key"), ("N3", "missing_required"), ("N" * 60, "too_long")}
+
+
+def test_stream_independent_of_micro_batch_split(spark, small, tmp_path):
+    from shopfloor.operators import sessions
+    from shopfloor.sources.tables import Erp
+    from shopfloor.streaming import terminal
+    erp = Erp(spark, small)
+    # The events arrive as four files in order of arrival, one file per micro-batch.
+    ev = erp.terminal_event.withColumn("_part", F.ntile(4).over(Window.orderBy("received_at", "device_id", "seq")))
+    inbox = str(tmp_path / "inbox")
+    for i in range(1, 5):
+        ev.where(F.col("_part") == i).drop("_part").coalesce(1).write.mode("append").parquet(inbox)
+    root = str(tmp_path / "stream")
+    terminal.finish(spark, [inbox], erp.center_device, root, queries.AS_OF, max_files=1)
+    got = sessions.with_timestamps(terminal.stream_sessions(spark, root).drop("batch")).select(
+        "device_id", "start_seq", "outcome", "ended_at", "motor_seconds", "elapsed_ms")
+    want = queries._sessions(spark, small).where(F.col("outcome").isin("submitted", "closed", "timeout")).select(
+        "device_id", "start_seq", "outcome", "ended_at", "motor_seconds", "elapsed_ms")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
