@@ -261,7 +261,8 @@ def ingest_quality_daily(spark: SparkSession, base: str) -> DataFrame:
 
 def _sessions(spark: SparkSession, base: str) -> DataFrame:
     erp = _erp(spark, base)
-    return sessions.all_sessions(erp.terminal_event, erp.center_device)
+    return carryover.sessions_bounded(erp.terminal_event, erp.center_device,
+                                      output_dir(spark, "session_days", base))
 
 
 def debounce_signal(spark: SparkSession, base: str) -> DataFrame:
