@@ -110,11 +110,6 @@ def duplicate_bookings(erp: Erp, within_seconds: int = 60) -> DataFrame:
         "record_id", F.col("_e.record_id").alias("earlier_record_id"), gap.alias("gap_seconds"))
 
 
-def _violations(df: DataFrame, table: str, key: str, rule: Column | str, cond: Column) -> DataFrame:
-    return df.where(cond).select(F.lit(table).alias("table"), F.col(key).cast("string").alias("key"),
-                                 (rule if isinstance(rule, Column) else F.lit(rule)).alias("rule"))
-
-
 def _fk(child: DataFrame, table: str, key: str, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
     p = parent.select(F.col(parent_key).alias("_pk"))
     missing = child.where(F.col(column).isNotNull()).join(p, F.col(column) == F.col("_pk"), "left_anti")

@@ -29,9 +29,6 @@ ship_by_value(_fold_module, sys.modules[__name__])
 
 KEY_KINDS = ["start", "stop", "submit", "qty_up", "qty_down"]
 
-FOLD_INPUT_COLUMNS = ["device_id", "profile", "ts_us", "seq", "kind", "employee", "work_center", "jobs",
-                      "job_operations", "op_group", "part_number", "order_quantity"]
-
 _S, _L, _I, _A = StringType(), LongType(), IntegerType(), ArrayType(StringType())
 
 SESSION_SCHEMA = StructType([

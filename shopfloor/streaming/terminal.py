@@ -36,10 +36,9 @@ from pyspark.sql.types import (
     ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType,
 )
 
-from ..functions.exprs import seconds_between, utc_day_start
 from ..operators import fold as fold_module
 from ..operators import signals
-from ..operators.fold import STATE_FIELDS, WORK_FIELDS, DeviceFold, DeviceState, state_from_row, state_row
+from ..operators.fold import WORK_FIELDS, DeviceFold, DeviceState, state_from_row, state_row
 from ..session import ship_by_value
 from ..sources import sinks
 from ..sources.schemas import TERMINAL_EVENT
@@ -65,9 +64,6 @@ OUT_COLUMNS = [f.name for f in OUT_SCHEMA.fields]
 STATE_TYPES = StructType([StructField("center", _S), StructField("ended", _B), StructField("pending", _S),
                           StructField("fold", _S)])
 
-EVENT_COLUMNS = ["ts_us", "seq", "kind", "level", *WORK_FIELDS]
-
-
 def _event_rows(pdf: pd.DataFrame) -> list[list]:
     out = []
     for r in pdf.itertuples(index=False):
