@@ -18,6 +18,8 @@ MOTOR = "RPI-ZERO"
 PROFILE_OF_TYPE = {ELAPSED: "elapsed", MOTOR: "motor"}
 HOLD_MS = 150
 CONFIRMATIONS = 2
+# Past this many readings on one terminal, signal windows run per terminal and day.
+MAX_DEVICE_READINGS = 20_000_000
 
 
 def by_device(events: DataFrame) -> DataFrame:
@@ -42,8 +44,9 @@ def readings(events: DataFrame) -> DataFrame:
                      .select("device_id", "seq", "ts", "level"))
 
 
-def debounce_signal(events: DataFrame, hold_ms: int = HOLD_MS, confirmations: int = CONFIRMATIONS) -> DataFrame:
-    """Accepted level changes: (device_id, seq, changed_at, level).
+def debounce_signal(events: DataFrame, hold_ms: int = HOLD_MS, confirmations: int = CONFIRMATIONS,
+                    max_device_readings: int | None = None) -> DataFrame:
+    """Accepted level changes of every terminal: (device_id, seq, changed_at, level).
 
     The accepted level starts false.  A run of equal readings whose level
     differs from the accepted level is accepted at its ``confirmations``-th
@@ -51,28 +54,14 @@ def debounce_signal(events: DataFrame, hold_ms: int = HOLD_MS, confirmations: in
     changes are the confirming runs whose level differs from the previous
     confirming run's level.
     """
-    r = readings(events)
-    w = _order()
-    r = r.withColumn("_new_run", F.coalesce(F.lag("level").over(w) != F.col("level"), F.lit(True)))
-    r = r.withColumn("_run", F.sum(F.col("_new_run").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    run = Window.partitionBy("device_id", "_run")
-    r = r.withColumn("_run_start", F.min("ts").over(run))
-    hold = F.expr(f"INTERVAL {int(hold_ms) * 1000} MICROSECONDS")
-    r = r.withColumn("_qual", F.col("ts") >= F.col("_run_start") + hold)
-    run_order = run.orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, 0)
-    r = r.withColumn("_qn", F.sum(F.col("_qual").cast("int")).over(run_order))
-    confirm = r.where(F.col("_qual") & (F.col("_qn") == confirmations)).select("device_id", "seq", "ts", "level")
-    prev = F.coalesce(F.lag("level").over(_order()), F.lit(False))
-    return confirm.withColumn("_prev", prev).where(F.col("level") != F.col("_prev")).select(
-        "device_id", "seq", F.col("ts").alias("changed_at"), "level")
+    r = readings(events).withColumn("profile", F.lit("elapsed"))
+    return _changes(r, hold_ms, confirmations, max_device_readings)
 
 
-def raw_changes(events: DataFrame) -> DataFrame:
+def raw_changes(events: DataFrame, max_device_readings: int | None = None) -> DataFrame:
     """Every reading whose level differs from the previous reading (from false)."""
-    r = readings(events)
-    prev = F.coalesce(F.lag("level").over(_order()), F.lit(False))
-    return r.withColumn("_prev", prev).where(F.col("level") != F.col("_prev")) \
-        .select("device_id", "seq", F.col("ts").alias("changed_at"), "level")
+    r = readings(events).withColumn("profile", F.lit("motor"))
+    return _changes(r, HOLD_MS, CONFIRMATIONS, max_device_readings)
 
 
 def device_profiles(devices: DataFrame) -> DataFrame:
@@ -85,14 +74,27 @@ def device_profiles(devices: DataFrame) -> DataFrame:
 
 
 def level_changes(events: DataFrame, devices: DataFrame, hold_ms: int = HOLD_MS,
-                  confirmations: int = CONFIRMATIONS) -> DataFrame:
+                  confirmations: int = CONFIRMATIONS, max_device_readings: int | None = None) -> DataFrame:
     """The level changes each terminal type acts on: debounced for elapsed-time
     terminals, raw flips for motor-time terminals; unregistered devices left out.
 
-    One shuffle by device and one ordered pass compute both kinds.
+    The busiest terminal's reading count decides the plan: within
+    ``max_device_readings`` one ordered pass per terminal computes both kinds;
+    beyond it the windows run per terminal and UTC day, stitched across
+    midnight by small per-day summaries (``_changes_by_day``).
     """
     prof = device_profiles(devices).select("device_id", "profile")
     r = readings(events).join(prof, "device_id", "inner")
+    return _changes(r, hold_ms, confirmations, max_device_readings)
+
+
+def _changes(r: DataFrame, hold_ms: int, confirmations: int, max_device_readings: int | None) -> DataFrame:
+    """Changes of readings tagged with a profile: raw flips ('motor') or
+    debounced changes ('elapsed'), by terminal or by terminal and day."""
+    limit = MAX_DEVICE_READINGS if max_device_readings is None else max_device_readings
+    largest = r.groupBy("device_id").count().agg(F.max("count")).first()[0] or 0
+    if largest > limit:
+        return _changes_by_day(r, hold_ms, confirmations)
     w = _order()
     r = r.withColumn("_prev", F.lag("level").over(w))
     r = r.withColumn("_new_run", F.coalesce(F.col("_prev") != F.col("level"), F.lit(True)))
@@ -113,6 +115,64 @@ def level_changes(events: DataFrame, devices: DataFrame, hold_ms: int = HOLD_MS,
     return c.where(keep).select("device_id", "seq", F.col("ts").alias("changed_at"), "level")
 
 
+def _changes_by_day(r: DataFrame, hold_ms: int, confirmations: int) -> DataFrame:
+    """``level_changes`` with windows per (device, UTC day) only.
+
+    Whatever crosses midnight is carried by per-(device, day) summaries,
+    chained over each device's days with window functions on those small
+    tables: the previous day's last level (run boundaries), the start of a
+    run still open at the day's end, the count of its qualifying readings,
+    and the last confirmed level.
+    """
+    hold = int(hold_ms) * 1000
+    dk = ["device_id", "day"]
+    r = r.withColumn("day", utc_day("ts")).withColumn("_t", F.unix_micros("ts"))
+    in_day = Window.partitionBy(*dk).orderBy("ts", "seq")
+    days = Window.partitionBy("device_id").orderBy("day")
+    upto = days.rowsBetween(Window.unboundedPreceding, 0)
+    # Previous day's last reading level -> run boundaries for each day's first reading.
+    a = r.groupBy(*dk).agg(F.max_by("level", F.struct("ts", "seq")).alias("_last_level"))
+    a = a.withColumn("_prev_day_level", F.lag("_last_level").over(days)).drop("_last_level")
+    r = r.join(a, dk, "inner")
+    r = r.withColumn("_prev", F.coalesce(F.lag("level").over(in_day), F.col("_prev_day_level")))
+    r = r.withColumn("_new_run", F.coalesce(F.col("_prev") != F.col("level"), F.lit(True)))
+    r = r.withColumn("_run", F.sum(F.col("_new_run").cast("int")).over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+    # Start of the run open at each day's end (carried while a run spans days).
+    b = r.groupBy(*dk).agg(F.max("_run").alias("_last_run"))
+    starts = r.groupBy(*dk, "_run").agg(F.min("_t").alias("_start"))
+    b = b.join(starts.withColumnRenamed("_run", "_last_run"), dk + ["_last_run"], "left") \
+        .withColumn("_own_start", F.when(F.col("_last_run") > 0, F.col("_start")))
+    b = b.withColumn("_end_start", F.last("_own_start", ignorenulls=True).over(upto))
+    b = b.withColumn("_carry_start", F.lag("_end_start").over(days))
+    r = r.join(b.select(*dk, "_carry_start"), dk, "inner")
+    part = Window.partitionBy(*dk, "_run")
+    r = r.withColumn("_run_start", F.when(F.col("_run") == 0, F.col("_carry_start")).otherwise(F.min("_t").over(part)))
+    r = r.withColumn("_qual", F.col("_t") >= F.col("_run_start") + hold)
+    r = r.withColumn("_qn_day", F.sum(F.col("_qual").cast("int")).over(
+        part.orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, 0)))
+    # Qualifying readings of the run open at each day's end, summed along the run's days.
+    c = r.groupBy(*dk).agg(F.max("_run").alias("_last_run"),
+                           F.max_by("_qn_day", F.struct("ts", "seq")).alias("_q_last"))
+    c = c.withColumn("_chain", F.sum((F.col("_last_run") > 0).cast("int")).over(upto))
+    c = c.withColumn("_chain_q", F.sum("_q_last").over(
+        Window.partitionBy("device_id", "_chain").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)))
+    c = c.withColumn("_carry_q", F.coalesce(F.lag("_chain_q").over(days), F.lit(0)))
+    r = r.join(c.select(*dk, "_carry_q"), dk, "inner")
+    r = r.withColumn("_qn", F.col("_qn_day") + F.when(F.col("_run") == 0, F.col("_carry_q")).otherwise(F.lit(0)))
+    raw_flip = (F.col("profile") == "motor") & (F.col("level") != F.coalesce(F.col("_prev"), F.lit(False)))
+    confirming = (F.col("profile") == "elapsed") & F.col("_qual") & (F.col("_qn") == confirmations)
+    k = r.where(raw_flip | confirming).select("device_id", "day", "profile", "seq", "ts", "level")
+    # Last confirmed level before each day, then the same rule inside the day.
+    d = k.groupBy(*dk).agg(F.max_by("level", F.struct("ts", "seq")).alias("_day_last"))
+    all_days = r.select(*dk).distinct().join(d, dk, "left")
+    all_days = all_days.withColumn("_carry_level", F.last("_day_last", ignorenulls=True).over(
+        days.rowsBetween(Window.unboundedPreceding, -1)))
+    k = k.join(all_days.select(*dk, "_carry_level"), dk, "inner")
+    k = k.withColumn("_prev_c", F.coalesce(F.lag("level").over(in_day), F.col("_carry_level"), F.lit(False)))
+    keep = (F.col("profile") == "motor") | (F.col("level") != F.col("_prev_c"))
+    return k.where(keep).select("device_id", "seq", F.col("ts").alias("changed_at"), "level")
+
+
 def pair_runs(changes: DataFrame) -> DataFrame:
     """Pair each change to true with the device's next change (to false)."""
     w = _order_changes()
@@ -135,16 +195,17 @@ def motor_run_intervals(events: DataFrame, devices: DataFrame) -> DataFrame:
 
 def bounce_rate_by_device(events: DataFrame, hold_ms: int = HOLD_MS, confirmations: int = CONFIRMATIONS) -> DataFrame:
     """Per device and UTC day: readings, raw flips, accepted changes, rejected flips."""
-    r = readings(events)
-    prev = F.coalesce(F.lag("level").over(_order()), F.lit(False))
-    per_day = r.withColumn("_flip", (F.col("level") != prev).cast("long")).withColumn("day", utc_day("ts")) \
-        .groupBy("device_id", "day").agg(F.count(F.lit(1)).alias("readings"), F.sum("_flip").alias("raw_flips"))
-    acc = debounce_signal(events, hold_ms, confirmations).withColumn("day", utc_day("changed_at")) \
-        .groupBy("device_id", "day").agg(F.count(F.lit(1)).alias("accepted"))
-    j = per_day.join(acc, ["device_id", "day"], "left")
-    return j.select("device_id", "day", "readings", "raw_flips",
-                    F.coalesce("accepted", F.lit(0).cast("long")).alias("accepted"),
-                    (F.col("raw_flips") - F.coalesce("accepted", F.lit(0).cast("long"))).alias("rejected"))
+    per_day = readings(events).groupBy("device_id", utc_day("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"))
+    flips = raw_changes(events).groupBy("device_id", utc_day("changed_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("raw_flips"))
+    acc = debounce_signal(events, hold_ms, confirmations).groupBy(
+        "device_id", utc_day("changed_at").alias("day")).agg(F.count(F.lit(1)).alias("accepted"))
+    j = per_day.join(flips, ["device_id", "day"], "left").join(acc, ["device_id", "day"], "left")
+    zero = F.lit(0).cast("long")
+    return j.select("device_id", "day", "readings", F.coalesce("raw_flips", zero).alias("raw_flips"),
+                    F.coalesce("accepted", zero).alias("accepted"),
+                    (F.coalesce("raw_flips", zero) - F.coalesce("accepted", zero)).alias("rejected"))
 
 
 def event_delivery_quality(events: DataFrame, late_after_seconds: int = 3600) -> DataFrame:

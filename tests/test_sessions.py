@@ -78,3 +78,46 @@ def test_elapsed_sessions_match_model(spark, case):
         for s in bf.elapsed_sessions(events, bf.device_changes(events, "elapsed")):
             want.add((d,) + tuple(s[c] for c in cols))
     assert got == want
+
+
+def test_day_windowed_changes_match_model(spark, case):
+    from shopfloor.operators import signals
+    from shopfloor.sources.tables import Erp
+    base, devs, prof = case
+    erp = Erp(spark, base)
+    got = {tuple(r) for r in signals.level_changes(erp.terminal_event, erp.center_device, max_device_readings=0)
+           .select("device_id", "seq", _us("changed_at"), "level").collect()}
+    want = set()
+    for d, events in devs.items():
+        if d in prof:
+            want |= {(d, seq, t, lv) for seq, t, lv in bf.device_changes(events, prof[d])}
+    assert got == want
+
+
+def test_day_windowed_changes_across_midnight(spark):
+    import datetime as dt
+    from shopfloor.operators import signals
+    # Made-up readings of two terminals around midnight (times in seconds from
+    # 23:59:59 on day 1): a run confirmed only after midnight, a run spanning
+    # a whole day, and bounces.
+    t0 = dt.datetime(2026, 2, 10, 23, 59, 59, tzinfo=dt.timezone.utc)
+    trace = [(0.0, True), (0.95, True), (1.02, True), (1.1, False), (1.2, True), (1.3, True), (1.45, True),
+             (1.5, True), (90000.0, True), (90000.1, False), (90000.2, False), (90000.3, False),
+             (90000.4, False), (176400.0, True), (176400.05, True), (176400.3, True)]
+    rows = []
+    for dev in ("E1", "M1"):
+        for i, (sec, lv) in enumerate(trace):
+            ts = t0 + dt.timedelta(seconds=sec)
+            rows.append((dev, i + 1, ts, "C 1", "signal", lv, None, None, None, None, None, None, ts))
+    from shopfloor.sources.schemas import CENTER_DEVICE, TERMINAL_EVENT
+    ev = spark.createDataFrame(rows, TERMINAL_EVENT)
+    devs = spark.createDataFrame([("E1", "C 1", None, "ESP32", None, None, None, True, None),
+                                  ("M1", "C 1", None, "RPI-ZERO", None, None, None, True, None)], CENTER_DEVICE)
+    whole = {tuple(r) for r in signals.level_changes(ev, devs).collect()}
+    by_day = {tuple(r) for r in signals.level_changes(ev, devs, max_device_readings=0).collect()}
+    assert whole == by_day
+    readings = [(bf.micros(t0 + dt.timedelta(seconds=sec)), i + 1, lv) for i, (sec, lv) in enumerate(trace)]
+    want_e = {(s, lv) for s, _, lv in bf.debounce(readings)}
+    assert {(r[1], r[3]) for r in whole if r[0] == "E1"} == want_e
+    want_m = {(s, lv) for s, _, lv in bf.raw_changes(readings)}
+    assert {(r[1], r[3]) for r in whole if r[0] == "M1"} == want_m
