@@ -214,9 +214,8 @@ def _emit_windows(spark: SparkSession, root: str, batch_id: int) -> None:
     ends).  Windows between the previous batch's bound and this bound are
     computed from all stored runs and written under the batch id.
     """
-    status = spark.read.parquet(os.path.join(root, "status"))
-    latest = status.groupBy("device_id").agg(F.max_by(F.struct("as_of", "open_since"), "batch").alias("s"))
-    b = latest.agg(F.min("s.as_of").alias("wm"), F.min("s.open_since").alias("open")).first()
+    latest = spark.read.parquet(os.path.join(root, "latest", f"batch={batch_id}"))
+    b = latest.agg(F.min("as_of").alias("wm"), F.min("open_since").alias("open")).first()
     if b["wm"] is None:
         return
     step = WINDOW_MINUTES * 60 * 1_000_000
@@ -229,6 +228,9 @@ def _emit_windows(spark: SparkSession, root: str, batch_id: int) -> None:
         runs_path = os.path.join(root, "runs")
         if sinks.exists(spark, runs_path):
             runs = spark.read.parquet(runs_path)
+            if prev is not None:
+                # Only runs ending after the previous bound reach the new windows.
+                runs = runs.where(F.col("off_at") > F.lit(prev))
             w = _windows_of(runs)
             w = w.where((F.col("window_us") + step <= bound)
                         & (F.lit(prev).isNull() | (F.col("window_us") + step > F.lit(prev))))
@@ -241,6 +243,19 @@ def _emit_windows(spark: SparkSession, root: str, batch_id: int) -> None:
                           str(max(bound, prev) if prev is not None else bound))
 
 
+def _compact_status(spark: SparkSession, root: str, batch_id: int, status: DataFrame) -> None:
+    """Each device's latest status after this batch: the previous compacted
+    table updated with this batch's rows (one row per device, whatever the
+    stream's age)."""
+    cur = status.withColumn("batch", F.lit(batch_id))
+    prev = os.path.join(root, "latest", f"batch={batch_id - 1}")
+    if sinks.exists(spark, prev):
+        cur = cur.unionByName(spark.read.parquet(prev).withColumn("batch", F.lit(batch_id - 1)), allowMissingColumns=True)
+    cols = [c for c in cur.columns if c != "batch"]
+    latest = cur.groupBy("device_id").agg(F.max_by(F.struct(*cols), "batch").alias("s")).select("s.*")
+    latest.write.mode("overwrite").parquet(os.path.join(root, "latest", f"batch={batch_id}"))
+
+
 def _sink(root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -251,6 +266,7 @@ def _sink(root: str):
             part = done.where(F.col("kind") == kind)
             sub = {"session": "sessions", "status": "status", "run": "runs"}[kind]
             part.write.mode("overwrite").parquet(os.path.join(root, sub, f"batch={batch_id}"))
+        _compact_status(spark, root, batch_id, done.where(F.col("kind") == "status"))
         _emit_windows(spark, root, batch_id)
     return write
 
@@ -320,9 +336,10 @@ def stream_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_status(spark: SparkSession, root: str) -> DataFrame:
-    s = spark.read.parquet(os.path.join(root, "status"))
-    return s.groupBy("device_id").agg(F.max_by(F.struct(*[c for c in s.columns if c != "batch"]), "batch")
-                                      .alias("s")).select("s.*")
+    """Each device's latest status: the newest compacted status table."""
+    latest = os.path.join(root, "latest")
+    batches = spark.read.parquet(latest).select(F.max("batch")).first()[0]
+    return spark.read.parquet(os.path.join(latest, f"batch={batches}"))
 
 
 def stream_windows(spark: SparkSession, root: str) -> DataFrame:
