@@ -20,6 +20,8 @@ HOLD_MS = 150
 CONFIRMATIONS = 2
 # Past this many readings on one terminal, signal windows run per terminal and day.
 MAX_DEVICE_READINGS = 20_000_000
+# Passed by callers that have already bounded every terminal's events.
+WITHIN_BOUND = -1
 
 
 def by_device(events: DataFrame) -> DataFrame:
@@ -92,9 +94,10 @@ def _changes(r: DataFrame, hold_ms: int, confirmations: int, max_device_readings
     """Changes of readings tagged with a profile: raw flips ('motor') or
     debounced changes ('elapsed'), by terminal or by terminal and day."""
     limit = MAX_DEVICE_READINGS if max_device_readings is None else max_device_readings
-    largest = r.groupBy("device_id").count().agg(F.max("count")).first()[0] or 0
-    if largest > limit:
-        return _changes_by_day(r, hold_ms, confirmations)
+    if limit != WITHIN_BOUND:
+        largest = r.groupBy("device_id").count().agg(F.max("count")).first()[0] or 0
+        if largest > limit:
+            return _changes_by_day(r, hold_ms, confirmations)
     w = _order()
     r = r.withColumn("_prev", F.lag("level").over(w))
     r = r.withColumn("_new_run", F.coalesce(F.col("_prev") != F.col("level"), F.lit(True)))
