@@ -156,3 +156,49 @@ def elapsed_sessions(events, changes):
         end = cur["t"] + TIMEOUT
         close("timeout", end, (end - cur["clock"]) // 1000 if cur["clock"] is not None else 0)
     return out
+
+
+def status_at(events, changes, profile, as_of):
+    """What a terminal shows at ``as_of``, from events up to then."""
+    ev = [e for e in events if e["t"] <= as_of]
+    ch = [c for c in changes if c[1] <= as_of]
+    level = ch[-1][2] if ch else False
+    on_at = ch[-1][1] if ch and ch[-1][2] else None
+    if profile == "motor":
+        runs = runs_of(ch)
+        sessions = motor_sessions(ev, ch)
+        last = sessions[-1] if sessions and sessions[-1]["outcome"] == "open" else None
+        if last is None:
+            return ("idle", None, level, 0)
+        start = next(e for e in ev if e["seq"] == last["start_seq"])
+        if last["stopped_at"] is not None:
+            return ("counting", last["start_seq"], level, last["motor_seconds"])
+        secs = 0
+        for on_seq, on_t, off_t, off_seq in runs:
+            if off_t is not None and (off_t, off_seq) > (start["t"], start["seq"]):
+                secs += (off_t - max(on_t, start["t"])) // US
+        if level and on_at is not None:
+            secs += (as_of - max(on_at, start["t"])) // US
+        return ("monitoring", last["start_seq"], level, secs)
+    items = [(e["t"], e["seq"], e["kind"]) for e in ev if e["kind"] in ("start", "stop")]
+    items += [(t, seq, "on" if lv else "off") for seq, t, lv in ch]
+    items.sort()
+    lv, state, cur = False, "idle", None
+    for t, seq, kind in items:
+        if state != "idle" and t > cur["t"] + TIMEOUT:
+            state, cur = "idle", None
+        if kind in ("on", "off"):
+            lv = kind == "on"
+            if lv and state == "enabled":
+                state, cur["clock"] = "monitoring", t
+        elif kind == "start" and state == "idle":
+            cur = dict(seq=seq, t=t, clock=t if lv else None)
+            state = "monitoring" if lv else "enabled"
+        elif kind == "stop" and state == "monitoring":
+            state, cur = "idle", None
+    if state != "idle" and cur["t"] + TIMEOUT <= as_of:
+        state, cur = "idle", None
+    if state == "idle":
+        return ("idle", None, level, 0)
+    secs = (as_of - cur["clock"]) // US if state == "monitoring" else 0
+    return (state, cur["seq"], level, secs)

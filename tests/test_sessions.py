@@ -121,3 +121,15 @@ def test_day_windowed_changes_across_midnight(spark):
     assert {(r[1], r[3]) for r in whole if r[0] == "E1"} == want_e
     want_m = {(s, lv) for s, _, lv in bf.raw_changes(readings)}
     assert {(r[1], r[3]) for r in whole if r[0] == "M1"} == want_m
+
+
+def test_live_status_matches_model(spark, case):
+    import datetime as dt
+    base, devs, prof = case
+    as_of = bf.micros(dt.datetime.fromisoformat(queries.STATUS_AS_OF).replace(tzinfo=dt.timezone.utc))
+    got = {r["device_id"]: (r["state"], r["start_seq"], r["motor_on"], r["seconds_so_far"])
+           for r in queries.live_terminal_status(spark, base).collect()}
+    for d, p in prof.items():
+        events = devs.get(d, [])
+        want = bf.status_at(events, bf.device_changes(events, p), p, as_of)
+        assert got[d] == want, d
