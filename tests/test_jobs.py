@@ -152,3 +152,15 @@ def test_bounded_fold_switches_to_days(spark, small, tmp_path):
     cols = ["device_id", "start_seq", "outcome", "started_at", "ended_at", "motor_seconds", "elapsed_ms"]
     assert a.select(*cols).exceptAll(b.select(*cols)).count() == 0
     assert b.select(*cols).exceptAll(a.select(*cols)).count() == 0
+
+
+def test_time_reports_parse_back_to_their_fields(spark, small):
+    p = queries.time_report_payloads(spark, small)
+    raw = p.select("device_id", "start_seq", F.lit(None).cast("timestamp").alias("received_at"),
+                   F.col("report").alias("body"))
+    parsed = ingest.parse_time_reports(raw, keys=("device_id", "start_seq"))
+    cols = ["employee", "job", "job_operation", "op_group", "work_center", "part_number", "status"]
+    a = p.select("device_id", "start_seq", *cols, F.col("actual_run_hrs").alias("hours"))
+    b = parsed.select("device_id", "start_seq", *cols, "hours")
+    assert parsed.where(~F.col("is_object")).count() == 0
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
