@@ -92,3 +92,16 @@ def published(spark: SparkSession, root: str, schema: StructType) -> DataFrame |
     if version is None:
         return None
     return spark.read.schema(schema).parquet(os.path.join(root, f"v={version.strip()}"))
+
+
+def newest_version(spark: SparkSession, path: str, prefix: str = "batch=") -> int | None:
+    """The largest numeric ``<prefix><n>`` sub-folder of ``path``, by listing it."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    found = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
+            found.append(int(name[len(prefix):]))
+    return max(found) if found else None

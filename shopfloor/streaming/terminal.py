@@ -338,8 +338,7 @@ def stream_sessions(spark: SparkSession, root: str) -> DataFrame:
 def stream_status(spark: SparkSession, root: str) -> DataFrame:
     """Each device's latest status: the newest compacted status table."""
     latest = os.path.join(root, "latest")
-    batches = spark.read.parquet(latest).select(F.max("batch")).first()[0]
-    return spark.read.parquet(os.path.join(latest, f"batch={batches}"))
+    return spark.read.parquet(os.path.join(latest, f"batch={sinks.newest_version(spark, latest)}"))
 
 
 def stream_windows(spark: SparkSession, root: str) -> DataFrame:
