@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .storage import stored
 
+#: Size of the bitmap that marks ids before a join: 4 MB.
+BITS = 1 << 25
+
 
 class Forest:
     """Union-find over the rows of one task; ``edges`` spans each group with its smallest id."""
@@ -72,6 +75,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
 
 
+def perhaps_among(df: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``column`` may be among ``ids`` (``id``), and few others.
+
+    The ids are marked in a bitmap of ``BITS`` bits by hash.  Its size is the
+    same for any input, so it is broadcast, and a following join shuffles few
+    rows that have no partner.
+    """
+    def place(name: str, sql: str) -> Column:
+        return F.expr(f"pmod(xxhash64({name}), {BITS}) {sql} 32768")
+
+    bitmaps = (ids.select(place("id", "div").alias("_page"), place("id", "%").alias("_bit"))
+               .groupBy("_page").agg(F.bitmap_construct_agg("_bit").alias("_bitmap")))
+    byte = F.expr("cast(conv(hex(substring(_bitmap, cast(_bit div 8 as int) + 1, 1)), 16, 10) as int)")
+    return (df.withColumns({"_page": place(column, "div"), "_bit": place(column, "%")})
+            .join(F.broadcast(bitmaps), "_page")
+            .where(byte.bitwiseAND(F.expr("shiftleft(1, cast(_bit % 8 as int))")) != 0).select(*df.columns))
+
+
 def in_tiles(df: DataFrame, by: Sequence[str], row_id: str, rows: int) -> DataFrame:
     """Deal each group of two rows or more to tiles so that any two of its rows meet in one.
 

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .groups import Forest, connected_components, in_tiles
+from .groups import Forest, connected_components, in_tiles, perhaps_among
 from .storage import stored
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -167,7 +167,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             .repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
             .mapInPandas(near_signatures, "a long, b long"))
     clusters = connected_components(near).withColumnsRenamed({"component": "cluster"})
-    texts = clusters.join(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), "id")
+    named = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    texts = clusters.join(perhaps_among(named, "id", clusters), "id")
     linked = (in_tiles(texts, ["cluster"], "id", TILE_ROWS).select("cluster", "low", "high", "id", "text")
               .groupBy("cluster", "low", "high").applyInPandas(confirmed(words, percent), "a long, b long"))
     # An id may name several texts, and a text may have several ids.

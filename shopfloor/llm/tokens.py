@@ -11,14 +11,14 @@ from tokenizers import Tokenizer
 class WordEncoder:
     """Ids of a byte-level BPE tokenizer, as little-endian unsigned 32-bit integers.
 
-    Such a tokenizer splits a text before every space that has a visible
-    character on either side, so the words between can be encoded on their own
-    and looked up from then on.  A text in which a space stands between two
-    other white-space characters is encoded as a whole.
+    Such a tokenizer splits a text before every space or line break that has a
+    visible character on either side, so the words between can be encoded on
+    their own and looked up from then on.  A text with other white space next
+    to a space or line break is encoded as a whole.
     """
 
-    #: Words kept for later batches: at most so many, none longer than this.
-    KEPT_WORDS, KEPT_LENGTH = 400_000, 40
+    #: Words kept for later batches: the first so many, none longer than this.
+    KEPT_WORDS, KEPT_LENGTH = 700_000, 40
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
@@ -29,22 +29,20 @@ class WordEncoder:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [t.split(" ") for t in texts]
+        split = [t.replace("\n", " \n").split(" ") for t in texts]
         firsts = self._ids([words[0] for words in split])
-        if len(self.known) > self.KEPT_WORDS:
-            self.known = {}
         words = set().union(*(w[1:] for w in split))
         new = [w for w in words if w not in self.known]
-        known = dict(zip(new, self._ids([" " + w for w in new])))
-        unsafe = {w for w in words if not w or w[0].isspace()}
-        kept = {w: ids for w, ids in known.items() if len(w) <= self.KEPT_LENGTH}
-        self.known.update(kept)
-        if len(kept) < len(known):
-            find = lambda w: self.known.get(w) or known[w]
-        else:
-            find = self.known.__getitem__
-        return [self._ids([text])[0] if unsafe and not unsafe.isdisjoint(w[1:]) else first + b"".join(map(find, w[1:]))
-                for text, w, first in zip(texts, split, firsts)]
+        room = self.KEPT_WORDS - len(self.known)
+        self.known.update(zip(new, self._ids([w if w[:1] == "\n" else " " + w for w in new])))
+        unsafe = {w for w in words if not w or (w[0].isspace() and (w[0] != "\n" or not w[1:] or w[1].isspace()))}
+        find = self.known.__getitem__
+        out = [self._ids([text])[0] if unsafe and not unsafe.isdisjoint(w[1:]) else first + b"".join(map(find, w[1:]))
+               for text, w, first in zip(texts, split, firsts)]
+        for i, w in enumerate(new):
+            if i >= room or len(w) > self.KEPT_LENGTH:
+                del self.known[w]
+        return out
 
 
 @lru_cache(maxsize=1)

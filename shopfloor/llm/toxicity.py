@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from .storage import stored
 
 #: Letters of other alphabets that look like Latin ones, and the digits and signs written for letters.
-LOOKALIKES = str.maketrans("аерсухіјѕԁοαεικνρτυ0134578@", "aepcyxijsdoaeiknptuoieastba")
+LOOKALIKES = str.maketrans("аеорсухіјѕԁοαεικνρτυ0134578@", "aeopcyxijsdoaeiknptuoieastba")
 WORD = re.compile(r"\w+")
 #: Beginnings of a word that may become entries; a whole word ends with END.
 STEM_LENGTHS = range(3, 9)
@@ -123,7 +123,7 @@ def choose_entries(found: list[tuple[str, int, int]], toxic: int, clean: int) ->
 
 
 def learn(docs: DataFrame, labels: DataFrame, rows_per_class: int = 6000, min_share: float = 0.01,
-          min_log_odds: float = 3.0) -> Lexicon:
+          min_log_odds: float = 4.0) -> Lexicon:
     """A lexicon from labelled documents (``labels``: ``doc_id``, ``toxic`` 1 or 0).
 
     Uses at most ``rows_per_class`` documents of each class, chosen by hash of

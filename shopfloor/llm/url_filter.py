@@ -2,7 +2,7 @@
 
 Pages without a rule are judged by their host.  Trust starts at hosts whose
 pages the rules mostly allow and follows links forward: a trusted host vouches for what
-it links to.  Distrust starts at hosts that the rules mostly block and follows
+it links to.  Distrust starts at hosts of whose pages the rules block half or more, and follows
 links backward: who links to a blocked host is suspect.  Both are personalised
 PageRank; a host is blocked if its distrust outweighs its trust.
 """
@@ -101,7 +101,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], max_distrust: float =
     share = {v: F.count_if(F.col("found.verdict") == v) / F.count("*") for v in ("allow", "block")}
     hosts = ruled.where("host <> ''").groupBy("host").agg(share["allow"].alias("allowed"), share["block"].alias("blocked"))
     seeds = hosts.where("greatest(allowed, blocked) > 0").select(
-        F.when(F.col("blocked") > 0.5, "distrust").when(F.col("allowed") > F.col("blocked"), "trust").alias("kind"), "host"
+        F.when(F.col("blocked") >= 0.5, "distrust").when(F.col("allowed") > F.col("blocked"), "trust").alias("kind"), "host"
     ).where("kind is not null")
     scores = propagate(host_edges(parsed.select("host", F.col("row.html").alias("html"))), seeds)
     suspect = (scores.groupBy("host").agg(
