@@ -77,10 +77,18 @@ def lenient_decimal(text: str | Column) -> Column:
     """Numeric value of a text's leading number as an exact decimal, 0 when none.
 
     This is the lenient reading terminals' hours get: "1.5h" is 1.5 and
-    "abc" is 0.
+    "abc" is 0.  A number too large for the type becomes its largest value.
     """
-    return F.coalesce(try_cast(number_prefix_text(text), "decimal(38,18)"),
-                      F.lit(0).cast("decimal(38,18)"))
+    prefix = number_prefix_text(text)
+    return F.coalesce(saturated_decimal(prefix), F.lit(0).cast("decimal(38,18)"))
+
+
+def saturated_decimal(number: str | Column) -> Column:
+    """A number or its text as DECIMAL(38,18); beyond that range, the range's end of its sign."""
+    number = col(number)
+    end = F.lit("99999999999999999999").cast("decimal(38,18)")
+    return F.coalesce(try_cast(number, "decimal(38,18)"),
+                      F.when(try_cast(number, "double") > 0, end).when(try_cast(number, "double") < 0, -end))
 
 
 def round_half_up(dec: str | Column, scale: int = 4) -> Column:

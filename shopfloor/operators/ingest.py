@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.exprs import blank, lenient_decimal, utc_day, try_cast
+from ..functions.exprs import blank, lenient_decimal, number_prefix_text, saturated_decimal, try_cast, utc_day
 from ..sources.schemas import REQUIRED_REPORT_FIELDS
 from ..sources.tables import Erp
 
@@ -27,16 +27,22 @@ def _field(v: Column, name: str, kind: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", kind)
 
 
-def _number_literal(body: Column, name: str, value: Column) -> Column:
-    """The literal text of a top-level JSON number field, as written in the body.
+def _is_number(kind: Column) -> Column:
+    return kind.startswith("DECIMAL") | kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
-    The decoded value is normalised (``1000000000.0`` reads back as
-    ``1000000000``), so the literal is taken from the body and kept only
-    when it denotes the same value.
+
+def _text(body: Column, v: Column, name: str) -> Column:
+    """A top-level field as text; a number as written in the body.
+
+    The decoded value is normalised (``1.50`` reads back as ``1.5``), so the
+    literal is taken from the body: the last one of this name, as the decoder
+    does, and only if it denotes the same value.
     """
-    lit = F.regexp_extract(body, '"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    same = try_cast(lit, EXACT) == value
-    return F.when(same, lit)
+    lit = F.try_element_at(F.regexp_extract_all(
+        body, F.lit('"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1)), F.lit(-1))
+    number = _is_number(F.schema_of_variant(_field(v, name, "variant")))
+    return F.coalesce(F.when(number, F.when(try_cast(lit, "double") == _field(v, name, "double"), lit)),
+                      _field(v, name, "string"))
 
 
 def parse_time_reports(raw: DataFrame, keys: tuple[str, ...] = ("ingest_id",),
@@ -49,6 +55,8 @@ def parse_time_reports(raw: DataFrame, keys: tuple[str, ...] = ("ingest_id",),
     leading decimal number (``"1.5h"`` is 1.5), or 0; NULL when absent or
     null.  ``hours_exact`` keeps the exact decimal for rounding.
     """
+    # Of a repeated field the last value counts; the parser refuses such bodies by default.
+    raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     v = F.try_parse_json("body")
     t = raw.select(*keys, "received_at", "body", v.alias("_v"))
     kind = F.schema_of_variant("_v")
@@ -58,24 +66,24 @@ def parse_time_reports(raw: DataFrame, keys: tuple[str, ...] = ("ingest_id",),
     h = _field(F.col("_v"), HOURS_FIELD, "variant")
     h_kind = F.schema_of_variant(h)
     numeric = h_kind.startswith("DECIMAL") | h_kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT")
-    h_text = F.coalesce(
-        F.when(numeric, _number_literal(F.col("body"), HOURS_FIELD, _field(F.col("_v"), HOURS_FIELD, EXACT))),
-        _field(F.col("_v"), HOURS_FIELD, "string"))
+    h_text = _text(F.col("body"), F.col("_v"), HOURS_FIELD)
     hours_exact = (
         F.when(h.isNull() | (h_kind == F.lit("VOID")), F.lit(None).cast(EXACT))
-        .when(numeric, _field(F.col("_v"), HOURS_FIELD, EXACT))
+        .when(numeric, F.coalesce(_field(F.col("_v"), HOURS_FIELD, EXACT),
+                                  saturated_decimal(_field(F.col("_v"), HOURS_FIELD, "double"))))
         .when(h_kind.isin("DOUBLE", "FLOAT"),
-              try_cast(_field(F.col("_v"), HOURS_FIELD, "double"), EXACT))
+              saturated_decimal(_field(F.col("_v"), HOURS_FIELD, "double")))
         .when(h_kind == F.lit("STRING"), lenient_decimal(h_text))
         .otherwise(F.lit(0).cast(EXACT)))
     ts_kind = F.schema_of_variant(_field(F.col("_v"), "Timestamp", "variant"))
     cols = [F.col(k) for k in keys] + [F.col("received_at"), F.col("is_object")]
-    cols += [_field(F.col("_v"), k, "string").alias(c) for k, c in TEXT_FIELDS.items()
+    cols += [_text(F.col("body"), F.col("_v"), k).alias(c) for k, c in TEXT_FIELDS.items()
              if c not in ("status",)]
     cols += [
         h_text.alias("hours_text"),
-        hours_exact.cast("double").alias("hours"),
-        _field(F.col("_v"), "Status", "string").alias("status"),
+        F.when(F.abs(hours_exact) > 10**15, try_cast(number_prefix_text(h_text), "double"))
+        .otherwise(hours_exact.cast("double")).alias("hours"),
+        _text(F.col("body"), F.col("_v"), "Status").alias("status"),
         F.when(ts_kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"),
                _field(F.col("_v"), "Timestamp", "bigint")).alias("device_uptime"),
         hours_exact.alias("hours_exact"),

@@ -236,3 +236,27 @@ def approx_distinct_operators_daily(erp: Erp, lg_k: int = 14) -> DataFrame:
         F.hll_sketch_agg("employee", lg_k).alias("_sk"))
     return t.select("work_center", "day", "rows",
                     F.round(F.hll_sketch_estimate("_sk")).cast("long").alias("operators"))
+
+
+def shift_hours_by_center(erp: Erp) -> DataFrame:
+    """Booked hours per work center and employee shift, within and outside the shift's times.
+
+    A shift whose end isn't after its start crosses midnight.  Rows whose
+    employee or shift is unknown are kept under a NULL shift.
+    """
+    clock = F.date_format("record_date", "HH:mm:ss")
+    valid = r"^([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
+    start, end = (F.when(F.col(c).rlike(valid), F.col(c)) for c in ("start_time", "end_time"))
+    inside = F.when(start < end, (clock >= start) & (clock < end)).otherwise((clock >= start) | (clock < end))
+    inside = F.when(start.isNotNull() & end.isNotNull(), inside)
+    shifts = erp.work_shift.select("shift", "shift_name", "start_time", "end_time").dropDuplicates(["shift"])
+    people = erp.employee.select("employee", "shift").dropDuplicates(["employee"]).join(shifts, "shift")
+    hours = F.col("actual_run_hrs")
+
+    def total(rows: Column) -> Column:
+        return F.coalesce(F.sum(F.when(rows, hours)), F.lit(0)).cast("decimal(20,4)")
+
+    return (erp.time_ledger.select("work_center", "employee", "record_date", "actual_run_hrs")
+            .join(people, "employee", "left").groupBy("work_center", "shift", "shift_name").agg(
+                F.count("*").alias("sessions"), total(F.lit(True)).alias("booked_hours"),
+                total(inside).alias("in_shift_hours"), total(~inside).alias("outside_hours")))

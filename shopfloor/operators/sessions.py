@@ -60,7 +60,7 @@ TS_COLUMNS = ["started_at", "stopped_at", "ended_at", "motor_from"]
 
 # ---------------------------------------------------------------- fold input
 
-def fold_input(events: DataFrame, devices: DataFrame, max_device_readings: int | None = None) -> DataFrame:
+def fold_input(events: DataFrame, devices: DataFrame) -> DataFrame:
     """Key events and acted-on level changes of registered terminals, one row each."""
     prof = signals.device_profiles(devices).select("device_id", "profile")
     keys = (signals.by_device(events.where(F.col("kind").isin(KEY_KINDS))
@@ -68,7 +68,7 @@ def fold_input(events: DataFrame, devices: DataFrame, max_device_readings: int |
             .join(prof, "device_id", "inner")
             .select("device_id", "profile", F.unix_micros("ts").alias("ts_us"), "seq", "kind",
                     *WORK_FIELDS))
-    changes = signals.level_changes(events, devices, max_device_readings=max_device_readings) \
+    changes = signals.level_changes(events, devices) \
         .join(prof, "device_id", "inner").select(
         "device_id", "profile", F.unix_micros("changed_at").alias("ts_us"), "seq",
         F.when(F.col("level"), F.lit("on")).otherwise(F.lit("off")).alias("kind"),
@@ -124,8 +124,7 @@ def with_timestamps(df: DataFrame) -> DataFrame:
     return df.select(*[F.timestamp_micros(c).alias(c) if c in TS_COLUMNS else F.col(c) for c in df.columns])
 
 
-def all_sessions(events: DataFrame, devices: DataFrame, close_open_run: bool = False,
-                 max_device_readings: int | None = None) -> DataFrame:
+def all_sessions(events: DataFrame, devices: DataFrame, close_open_run: bool = False) -> DataFrame:
     """Every session of every registered terminal (both profiles), whole history.
 
     ``close_open_run`` makes a motor run still on at a motor-time stop count
@@ -137,7 +136,7 @@ def all_sessions(events: DataFrame, devices: DataFrame, close_open_run: bool = F
     the two results is not reliable).
     """
     shared_dir(events.sparkSession)
-    folded = fold_input(events, devices, max_device_readings).groupBy("device_id").applyInPandas(
+    folded = fold_input(events, devices).groupBy("device_id").applyInPandas(
         _fold_devices(close_open_run), SESSION_SCHEMA)
     return with_timestamps(folded.checkpoint(eager=True))
 

@@ -18,10 +18,6 @@ MOTOR = "RPI-ZERO"
 PROFILE_OF_TYPE = {ELAPSED: "elapsed", MOTOR: "motor"}
 HOLD_MS = 150
 CONFIRMATIONS = 2
-# Past this many readings on one terminal, signal windows run per terminal and day.
-MAX_DEVICE_READINGS = 20_000_000
-# Passed by callers that have already bounded every terminal's events.
-WITHIN_BOUND = -1
 
 
 def by_device(events: DataFrame) -> DataFrame:
@@ -46,8 +42,7 @@ def readings(events: DataFrame) -> DataFrame:
                      .select("device_id", "seq", "ts", "level"))
 
 
-def debounce_signal(events: DataFrame, hold_ms: int = HOLD_MS, confirmations: int = CONFIRMATIONS,
-                    max_device_readings: int | None = None) -> DataFrame:
+def debounce_signal(events: DataFrame, hold_ms: int = HOLD_MS, confirmations: int = CONFIRMATIONS) -> DataFrame:
     """Accepted level changes of every terminal: (device_id, seq, changed_at, level).
 
     The accepted level starts false.  A run of equal readings whose level
@@ -57,13 +52,13 @@ def debounce_signal(events: DataFrame, hold_ms: int = HOLD_MS, confirmations: in
     confirming run's level.
     """
     r = readings(events).withColumn("profile", F.lit("elapsed"))
-    return _changes(r, hold_ms, confirmations, max_device_readings)
+    return _changes(r, hold_ms, confirmations)
 
 
-def raw_changes(events: DataFrame, max_device_readings: int | None = None) -> DataFrame:
+def raw_changes(events: DataFrame) -> DataFrame:
     """Every reading whose level differs from the previous reading (from false)."""
     r = readings(events).withColumn("profile", F.lit("motor"))
-    return _changes(r, HOLD_MS, CONFIRMATIONS, max_device_readings)
+    return _changes(r, HOLD_MS, CONFIRMATIONS)
 
 
 def device_profiles(devices: DataFrame) -> DataFrame:
@@ -76,50 +71,22 @@ def device_profiles(devices: DataFrame) -> DataFrame:
 
 
 def level_changes(events: DataFrame, devices: DataFrame, hold_ms: int = HOLD_MS,
-                  confirmations: int = CONFIRMATIONS, max_device_readings: int | None = None) -> DataFrame:
+                  confirmations: int = CONFIRMATIONS) -> DataFrame:
     """The level changes each terminal type acts on: debounced for elapsed-time
     terminals, raw flips for motor-time terminals; unregistered devices left out.
 
-    The busiest terminal's reading count decides the plan: within
-    ``max_device_readings`` one ordered pass per terminal computes both kinds;
-    beyond it the windows run per terminal and UTC day, stitched across
-    midnight by small per-day summaries (``_changes_by_day``).
+    The windows run per terminal and UTC day, stitched across midnight by
+    small per-day summaries.
     """
     prof = device_profiles(devices).select("device_id", "profile")
     r = readings(events).join(prof, "device_id", "inner")
-    return _changes(r, hold_ms, confirmations, max_device_readings)
-
-
-def _changes(r: DataFrame, hold_ms: int, confirmations: int, max_device_readings: int | None) -> DataFrame:
-    """Changes of readings tagged with a profile: raw flips ('motor') or
-    debounced changes ('elapsed'), by terminal or by terminal and day."""
-    limit = MAX_DEVICE_READINGS if max_device_readings is None else max_device_readings
-    if limit != WITHIN_BOUND:
-        largest = r.groupBy("device_id").count().agg(F.max("count")).first()[0] or 0
-        if largest > limit:
-            return _changes_by_day(r, hold_ms, confirmations)
-    w = _order()
-    r = r.withColumn("_prev", F.lag("level").over(w))
-    r = r.withColumn("_new_run", F.coalesce(F.col("_prev") != F.col("level"), F.lit(True)))
-    r = r.withColumn("_run", F.sum(F.col("_new_run").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    run = Window.partitionBy("device_id", "_run")
-    r = r.withColumn("_run_start", F.min("ts").over(run))
-    hold = F.expr(f"INTERVAL {int(hold_ms) * 1000} MICROSECONDS")
-    r = r.withColumn("_qual", F.col("ts") >= F.col("_run_start") + hold)
-    r = r.withColumn("_qn", F.sum(F.col("_qual").cast("int")).over(
-        run.orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, 0)))
-    raw_flip = (F.col("profile") == "motor") & (F.col("level") != F.coalesce(F.col("_prev"), F.lit(False)))
-    confirming = (F.col("profile") == "elapsed") & F.col("_qual") & (F.col("_qn") == confirmations)
-    c = r.where(raw_flip | confirming).select("device_id", "profile", "seq", "ts", "level")
-    # Elapsed-time terminals: a confirming run changes the level only if it
-    # differs from the previous confirming run's level.
-    c = c.withColumn("_prev_c", F.coalesce(F.lag("level").over(_order()), F.lit(False)))
-    keep = (F.col("profile") == "motor") | (F.col("level") != F.col("_prev_c"))
-    return c.where(keep).select("device_id", "seq", F.col("ts").alias("changed_at"), "level")
+    return _changes(r, hold_ms, confirmations)
+
 
+def _changes(r: DataFrame, hold_ms: int, confirmations: int) -> DataFrame:
+    """Changes of readings tagged with a profile: raw flips ('motor') or debounced changes ('elapsed').
 
-def _changes_by_day(r: DataFrame, hold_ms: int, confirmations: int) -> DataFrame:
-    """``level_changes`` with windows per (device, UTC day) only.
+    Windows span one terminal's UTC day, so a busy terminal is many tasks.
 
     Whatever crosses midnight is carried by per-(device, day) summaries,
     chained over each device's days with window functions on those small

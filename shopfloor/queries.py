@@ -257,12 +257,15 @@ def ingest_quality_daily(spark: SparkSession, base: str) -> DataFrame:
     return ingest.ingest_quality_daily(d)
 
 
+def shift_hours_by_center(spark: SparkSession, base: str) -> DataFrame:
+    return reports.shift_hours_by_center(_erp(spark, base))
+
+
 # ------------------------------------------------------------ signals, sessions
 
 def _sessions(spark: SparkSession, base: str) -> DataFrame:
     erp = _erp(spark, base)
-    return carryover.sessions_bounded(erp.terminal_event, erp.center_device,
-                                      output_dir(spark, "session_days", base))
+    return sessions.all_sessions(erp.terminal_event, erp.center_device)
 
 
 def debounce_signal(spark: SparkSession, base: str) -> DataFrame:
@@ -405,7 +408,7 @@ def _terminal_stream(spark: SparkSession, base: str, name: str) -> str:
     from .streaming import terminal
     erp = _erp(spark, base)
     root = output_dir(spark, name, base)
-    terminal.finish(spark, [table_path(base, "terminal_event")], erp.center_device, root, AS_OF)
+    terminal.finish(spark, [table_path(spark, base, "terminal_event")], erp.center_device, root, AS_OF)
     return root
 
 
@@ -463,7 +466,7 @@ def stream_event_dedup(spark: SparkSession, base: str) -> DataFrame:
     from .streaming import ledger as stream_ledger
     _erp(spark, base)
     root = output_dir(spark, "stream_event_dedup", base)
-    return stream_ledger.dedup_events(spark, table_path(base, "terminal_event"), root)
+    return stream_ledger.dedup_events(spark, table_path(spark, base, "terminal_event"), root)
 
 
 def stream_daily_center_report(spark: SparkSession, base: str) -> DataFrame:
@@ -472,7 +475,7 @@ def stream_daily_center_report(spark: SparkSession, base: str) -> DataFrame:
     from .streaming import ledger as stream_ledger
     erp = _erp(spark, base)
     root = output_dir(spark, "stream_daily_center_report", base)
-    out = stream_ledger.daily_report_stream(spark, table_path(base, "time_ledger"), erp.work_center, root)
+    out = stream_ledger.daily_report_stream(spark, table_path(spark, base, "time_ledger"), erp.work_center, root)
     return out.select("work_center", "day", "operators", "operations", "pieces", "motor_seconds", "total_hours",
                       "mean_hours", "last_activity")
 
@@ -483,7 +486,7 @@ def stream_time_report_ingest(spark: SparkSession, base: str) -> DataFrame:
     from .streaming import ledger as stream_ledger
     erp = _erp(spark, base)
     root = output_dir(spark, "stream_time_report_ingest", base)
-    out = stream_ledger.ingest_stream(spark, table_path(base, "raw_report"), erp, root, AS_OF)
+    out = stream_ledger.ingest_stream(spark, table_path(spark, base, "raw_report"), erp, root, AS_OF)
     return out.select(*ingest.DECISION_COLUMNS)
 
 

@@ -48,14 +48,11 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared working folder, named by ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables, stream checkpoints and default outputs
-    below it.  Without that setting the session's warehouse folder is used.
+    below it, so every executor must reach it.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        # No checkpoint folder named: fall back to the session's warehouse,
-        # which a cluster keeps on shared storage as well.
-        wh = spark.conf.get("spark.sql.warehouse.dir")
-        d = wh.rstrip("/") + "/_shopfloor_work"
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(d)
     return d

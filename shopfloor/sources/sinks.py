@@ -12,6 +12,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -30,6 +31,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write one small text file (a marker) through the Hadoop file system."""
     fs, p = _fs(spark, path)
@@ -78,8 +84,13 @@ def append_new(df: DataFrame, path: str, key: list[str], partition_cols: list[st
 
 
 def publish(df: DataFrame, root: str, version: str) -> str:
-    """Write ``df`` as ``root/v=<version>`` and mark it as the current version."""
+    """Write ``df`` as a new version under ``root`` and mark it as the current one.
+
+    Every call writes to a folder of its own, so the version that readers use
+    stays whole until the marker names the new one.
+    """
     spark = df.sparkSession
+    version = f"{version}-{uuid.uuid4().hex[:12]}"
     target = os.path.join(root, f"v={version}")
     df.write.mode("overwrite").parquet(target)
     write_text_file(spark, os.path.join(root, MARKER), version)

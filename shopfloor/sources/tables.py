@@ -9,19 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .schemas import TABLES
+from .sinks import exists
 
 
-def table_path(base: str, name: str) -> str:
-    """Location of table ``name`` under ``base``: a ``.parquet`` file or folder."""
+def table_path(spark: SparkSession, base: str, name: str) -> str:
+    """Location of table ``name`` under ``base``: ``<name>.parquet`` (file or folder), else the folder ``<name>``."""
     single = os.path.join(base, f"{name}.parquet")
-    if "://" in base or os.path.exists(single):
-        return single
-    return os.path.join(base, name)
+    return single if exists(spark, single) else os.path.join(base, name)
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Scan one table with its declared schema (no inference, pushdown kept)."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(base, name))
+    return spark.read.schema(TABLES[name]).parquet(table_path(spark, base, name))
 
 
 def read_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict,

@@ -163,10 +163,9 @@ def file_stream(spark: SparkSession, path: str, schema, max_files: int | None =
     r = spark.readStream.schema(schema)
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    if path.endswith(".parquet") and not path.endswith("/"):
+    if sinks.is_file(spark, path):
         folder, name = os.path.split(path)
-        if os.path.isfile(path) or "://" in path:
-            return r.option("pathGlobFilter", name).parquet(folder)
+        return r.option("pathGlobFilter", name).parquet(folder)
     return r.parquet(path)
 
 

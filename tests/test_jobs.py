@@ -143,11 +143,12 @@ def test_stream_independent_of_micro_batch_split(spark, small, tmp_path):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_bounded_fold_switches_to_days(spark, small, tmp_path):
+def test_fold_by_day_equals_whole_fold(spark, small, tmp_path):
     from shopfloor.plans import carryover
     from shopfloor.sources.tables import Erp
     erp = Erp(spark, small)
-    a = carryover.sessions_bounded(erp.terminal_event, erp.center_device, str(tmp_path), max_device_events=10)
+    from shopfloor.operators.sessions import with_timestamps
+    a = with_timestamps(carryover.sessions_by_day(erp.terminal_event, erp.center_device, str(tmp_path)))
     b = queries._sessions(spark, small)
     cols = ["device_id", "start_seq", "outcome", "started_at", "ended_at", "motor_seconds", "elapsed_ms"]
     assert a.select(*cols).exceptAll(b.select(*cols)).count() == 0

@@ -85,7 +85,7 @@ def test_day_windowed_changes_match_model(spark, case):
     from shopfloor.sources.tables import Erp
     base, devs, prof = case
     erp = Erp(spark, base)
-    got = {tuple(r) for r in signals.level_changes(erp.terminal_event, erp.center_device, max_device_readings=0)
+    got = {tuple(r) for r in signals.level_changes(erp.terminal_event, erp.center_device)
            .select("device_id", "seq", _us("changed_at"), "level").collect()}
     want = set()
     for d, events in devs.items():
@@ -114,8 +114,6 @@ def test_day_windowed_changes_across_midnight(spark):
     devs = spark.createDataFrame([("E1", "C 1", None, "ESP32", None, None, None, True, None),
                                   ("M1", "C 1", None, "RPI-ZERO", None, None, None, True, None)], CENTER_DEVICE)
     whole = {tuple(r) for r in signals.level_changes(ev, devs).collect()}
-    by_day = {tuple(r) for r in signals.level_changes(ev, devs, max_device_readings=0).collect()}
-    assert whole == by_day
     readings = [(bf.micros(t0 + dt.timedelta(seconds=sec)), i + 1, lv) for i, (sec, lv) in enumerate(trace)]
     want_e = {(s, lv) for s, _, lv in bf.debounce(readings)}
     assert {(r[1], r[3]) for r in whole if r[0] == "E1"} == want_e
