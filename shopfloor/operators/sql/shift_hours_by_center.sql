@@ -1,5 +1,5 @@
 WITH coded AS (
-  SELECT l.work_center, s.shift, s.shift_name, l.actual_run_hrs AS hours, l.record_date::TIME AS clock,
+  SELECT l.work_center, s.shift, s.shift_name, l.actual_run_hrs AS hours, (l.record_date AT TIME ZONE 'UTC')::TIME AS clock,
          TRY_CAST(s.start_time AS TIME) AS from_time, TRY_CAST(s.end_time AS TIME) AS to_time
   FROM time_ledger l
   LEFT JOIN (SELECT employee, any_value(shift) AS shift FROM employee GROUP BY employee) e ON e.employee = l.employee
