@@ -74,13 +74,6 @@ def _mean_double(c: str) -> Column:
     return (F.sum(c).cast("double") / F.count(c)).alias(c + "_mean")
 
 
-def _distinct_job_quantity() -> Column:
-    """Each job's order quantity once per task (a job's quantity is one value)."""
-    jq = F.array_distinct(F.collect_list(F.struct("job", "order_quantity")))
-    return F.aggregate(jq, F.lit(0).cast("long"),
-                       lambda acc, x: acc + F.coalesce(x["order_quantity"].cast("long"), F.lit(0)))
-
-
 def _task_rows(erp: Erp, rule: str) -> DataFrame:
     ops = operations_with_job(erp, rule)
     return _with_task_key(ops, erp)
@@ -99,14 +92,21 @@ def task_queue(erp: Erp, rule: str = "listed", terminal: bool = False) -> DataFr
         rule = "not_complete"
     rows = _task_rows(erp, rule)
     keys = ["work_center", "task_id", "name", "es_grupo"]
-    agg = rows.groupBy(*keys).agg(
+    # One row per job of a task first: a job's quantity then counts once without comparing jobs.
+    per_job = rows.groupBy(*keys, "job", F.col("order_quantity").cast("long").alias("_quantity")).agg(
         F.max("matched_group").alias("_group"),
-        F.sort_array(F.collect_list("job")).alias("jobs"),
-        F.sort_array(F.collect_list("job_operation")).alias("job_operations"),
-        F.sum(F.col("order_quantity").cast("long")).alias("total_quantity"),
-        _distinct_job_quantity().alias("distinct_job_quantity"),
-        _mean_double("est_run_hrs").alias("est_hours"),
-    )
+        F.collect_list("job").alias("_jobs"),
+        F.collect_list("job_operation").alias("_operations"),
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("est_run_hrs").alias("_hours"),
+        F.count("est_run_hrs").alias("_estimated"))
+    agg = per_job.groupBy(*keys).agg(
+        F.max("_group").alias("_group"),
+        F.sort_array(F.flatten(F.collect_list("_jobs"))).alias("jobs"),
+        F.sort_array(F.flatten(F.collect_list("_operations"))).alias("job_operations"),
+        F.sum(F.col("_quantity") * F.col("_n")).alias("total_quantity"),
+        F.coalesce(F.sum("_quantity"), F.lit(0).cast("long")).alias("distinct_job_quantity"),
+        (F.sum("_hours").cast("double") / F.sum("_estimated")).alias("est_hours"))
     if terminal:
         agg = agg.select(
             *keys, F.col("_group").alias("op_group_id"), "jobs", "job_operations",
@@ -293,11 +293,9 @@ def expanded_assignments(erp: Erp, dedupe: bool = False) -> DataFrame:
         F.col("_eff_wc").alias("work_center"), "order_quantity", "part_number",
         F.when(F.col("op_group").isNotNull() & F.col("job_operation").isNull(), 1).otherwise(0)
         .alias("es_grupo"))
-    out = numbered(rows, ["requested_center"], [
+    return numbered(rows, ["requested_center"], [
         F.col("employee").asc_nulls_first(), F.col("last_updated").desc_nulls_last(),
-        F.col("assignment_id").asc_nulls_first(), F.col("member_operation").asc_nulls_first()])
-    sizes = out.groupBy(F.col("requested_center").alias("_rc")).agg(F.count(F.lit(1)).cast("int").alias("list_size"))
-    return out.join(sizes, out["requested_center"] == sizes["_rc"], "inner").drop("_rc")
+        F.col("assignment_id").asc_nulls_first(), F.col("member_operation").asc_nulls_first()], size="list_size")
 
 
 def dispatch_row_counts(erp: Erp) -> DataFrame:

@@ -454,10 +454,7 @@ def center_motor_minutes(spark: SparkSession, base: str) -> DataFrame:
     center = erp.center_device.select("device_id", F.col("work_center").alias("center"))
     r = runs.join(center, "device_id").select("center", F.unix_micros("on_at").alias("on_at"),
                                               F.unix_micros("off_at").alias("off_at"))
-    w = terminal._windows_of(r).groupBy("work_center", "window_us").agg(
-        F.sum("seconds").alias("motor_seconds"), F.count(F.lit(1)).alias("runs"))
-    return w.where(F.col("motor_seconds") > 0).select(
-        "work_center", F.timestamp_micros("window_us").alias("window_start"), "motor_seconds", "runs")
+    return terminal.window_rows(terminal.motor_windows(r))
 
 
 def stream_event_dedup(spark: SparkSession, base: str) -> DataFrame:

@@ -14,8 +14,8 @@ device_id and seq) are dropped inside the state function.
 * ``sessions/``: sessions once they end (submitted, closed, timeout);
 * ``status/``: each device's status as of the batch's watermark;
 * ``runs/``: closed motor runs with the device's registered center;
-* ``windows/``: motor seconds per center and 15-minute window, appended once
-  no device can still add to the window (see ``_emit_windows``).
+* ``windows/``: motor time per center and 15-minute window; a window becomes
+  final once no device of its center can still add to it (see ``_emit_windows``).
 
 End of input is a control row per registered device (kind ``end``) at the
 end instant, plus one clock row 36 h later that moves the watermark there;
@@ -132,6 +132,9 @@ def _device_step(key, frames, state):
     rows = [dict(s, kind="session", device_id=device_id) for s in fold.out]
     fold.out = []
     rows.append(_status_row(device_id, st.profile, fold, as_of, center, ended))
+    if end_at is not None:
+        # The status is that of the end; a session still running then has no later event to close it.
+        fold.finish()
     rows += [dict(kind="run", device_id=device_id, center=center, on_at=a, off_at=b) for a, b in fold.runs]
     rows += [dict(s, kind="session", device_id=device_id) for s in fold.out]
     s = fold.st
@@ -193,53 +196,53 @@ def folded_stream(events: DataFrame, devices: DataFrame, watermark: str = WATERM
         _device_step, OUT_SCHEMA, STATE_TYPES, "append", GroupStateTimeout.EventTimeTimeout)
 
 
-def _windows_of(runs: DataFrame) -> DataFrame:
-    """Seconds of each run inside each 15-minute window it overlaps."""
+WINDOW_SCHEMA = "work_center string, window_us long, micros long, runs long, final boolean"
+
+
+def motor_windows(runs: DataFrame) -> DataFrame:
+    """Motor time (``micros``) and number of runs per center and 15-minute window.
+
+    ``runs`` has ``center``, ``on_at`` and ``off_at`` (microseconds).
+    """
     step = WINDOW_MINUTES * 60 * 1_000_000
-    r = runs.select("center", "on_at", "off_at")
-    w = r.withColumn("_w", F.explode(F.sequence(F.floor(F.col("on_at") / step).cast("long"),
-                                                F.floor((F.col("off_at") - 1) / step).cast("long"))))
+    w = runs.select("center", "on_at", "off_at", F.explode(F.sequence(
+        F.floor(F.col("on_at") / step).cast("long"), F.floor((F.col("off_at") - 1) / step).cast("long"))).alias("_w"))
     lo = F.greatest(F.col("on_at"), F.col("_w") * step)
     hi = F.least(F.col("off_at"), (F.col("_w") + 1) * step)
-    return w.select(F.col("center").alias("work_center"), (F.col("_w") * step).alias("window_us"),
-                    ((hi - lo).cast("double") / 1e6).alias("seconds"))
+    return w.groupBy(F.col("center").alias("work_center"), (F.col("_w") * step).alias("window_us")).agg(
+        F.sum(hi - lo).alias("micros"), F.count(F.lit(1)).alias("runs"))
+
+
+def window_rows(windows: DataFrame) -> DataFrame:
+    """Windows with motor time, as reported."""
+    return windows.where("micros > 0").select(
+        "work_center", F.timestamp_micros("window_us").alias("window_start"),
+        (F.col("micros") / 1e6).alias("motor_seconds"), "runs")
 
 
 def _emit_windows(spark: SparkSession, root: str, batch_id: int) -> None:
-    """Append the windows that became final with this batch.
+    """Add this batch's runs to the open windows and mark those that became final.
 
-    A window is final when the watermark has passed its end and no device has
-    a run open since before its end (an open run still adds to it once it
-    ends).  Windows between the previous batch's bound and this bound are
-    computed from all stored runs and written under the batch id.
+    A window is final when the watermark has passed its end and no device of
+    its center has a run open since before its end.  Silent devices hold back
+    nothing.  Windows not final yet are carried to the next batch, so each
+    batch reads only its own runs and the open windows.
     """
     latest = spark.read.parquet(os.path.join(root, "latest", f"batch={batch_id}"))
-    b = latest.agg(F.min("as_of").alias("wm"), F.min("open_since").alias("open")).first()
-    if b["wm"] is None:
-        return
-    step = WINDOW_MINUTES * 60 * 1_000_000
-    bound = min(b["wm"], b["open"]) if b["open"] is not None else b["wm"]
-    bound = (bound // step) * step
-    prev_file = os.path.join(root, "window_bounds", str(batch_id - 1))
-    prev = sinks.read_text_file(spark, prev_file)
-    prev = int(prev) if prev else None
-    if prev is None or bound > prev:
-        runs_path = os.path.join(root, "runs")
-        if sinks.exists(spark, runs_path):
-            runs = spark.read.parquet(runs_path)
-            if prev is not None:
-                # Only runs ending after the previous bound reach the new windows.
-                runs = runs.where(F.col("off_at") > F.lit(prev))
-            w = _windows_of(runs)
-            w = w.where((F.col("window_us") + step <= bound)
-                        & (F.lit(prev).isNull() | (F.col("window_us") + step > F.lit(prev))))
-            agg = w.groupBy("work_center", "window_us").agg(F.sum("seconds").alias("motor_seconds"),
-                                                              F.count(F.lit(1)).alias("runs"))
-            agg.where(F.col("motor_seconds") > 0).select(
-                "work_center", F.timestamp_micros("window_us").alias("window_start"), "motor_seconds", "runs") \
-                .write.mode("overwrite").parquet(os.path.join(root, "windows", f"batch={batch_id}"))
-    sinks.write_text_file(spark, os.path.join(root, "window_bounds", str(batch_id)),
-                          str(max(bound, prev) if prev is not None else bound))
+    watermark = F.lit(latest.agg(F.max("as_of")).first()[0]).cast("long")
+    windows = motor_windows(spark.read.parquet(os.path.join(root, "runs", f"batch={batch_id}")))
+    carried = os.path.join(root, "windows", f"batch={batch_id - 1}")
+    if sinks.exists(spark, carried):
+        before = spark.read.schema(WINDOW_SCHEMA).parquet(carried).where("not final").drop("final")
+        windows = windows.unionByName(before).groupBy("work_center", "window_us").agg(
+            F.sum("micros").alias("micros"), F.sum("runs").alias("runs"))
+    running = (latest.where("open_since is not null").groupBy(F.col("center").alias("_center"))
+               .agg(F.min("open_since").alias("_open_since")))
+    end = F.col("window_us") + WINDOW_MINUTES * 60 * 1_000_000
+    (windows.join(running, F.col("work_center").eqNullSafe(F.col("_center")), "left")
+     .select("work_center", "window_us", "micros", "runs",
+             F.coalesce(end <= F.least(watermark, "_open_since"), F.lit(False)).alias("final"))
+     .write.mode("overwrite").partitionBy("final").parquet(os.path.join(root, "windows", f"batch={batch_id}")))
 
 
 def _compact_status(spark: SparkSession, root: str, batch_id: int, status: DataFrame) -> None:
@@ -341,7 +344,6 @@ def stream_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_windows(spark: SparkSession, root: str) -> DataFrame:
-    p = os.path.join(root, "windows")
-    if not sinks.exists(spark, p):
-        return spark.createDataFrame([], "work_center string, window_start timestamp, motor_seconds double, runs long")
-    return spark.read.parquet(p).select("work_center", "window_start", "motor_seconds", "runs")
+    """Final windows, each from the batch that made it final."""
+    schema = f"{WINDOW_SCHEMA}, batch long"
+    return window_rows(spark.read.schema(schema).parquet(os.path.join(root, "windows")).where("final"))

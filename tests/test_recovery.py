@@ -49,3 +49,27 @@ def test_tables_in_folders_behind_a_uri(spark, small, tmp_path, layout):
     shifts = Erp(spark, small).work_shift
     shifts.write.parquet(str(tmp_path / layout))
     assert Erp(spark, f"file://{tmp_path}").work_shift.exceptAll(shifts).count() == 0
+
+
+@pytest.mark.parametrize("job", ["ingest_time_reports", "record_actual_time_reports"])
+def test_rerun_decides_rejected_reports_again(spark, small, tmp_path, job):
+    from shopfloor import queries
+    from shopfloor.plans import ingestion
+    run, root = getattr(ingestion, job), str(tmp_path)
+    erp, partial = Erp(spark, small), Erp(spark, small)
+    accepted = run(erp.raw_report, erp, str(tmp_path / "whole"), queries.AS_OF).where("accepted")
+    missing = accepted.first().employee
+
+    class WithoutOne:
+        """The tables before one employee was added."""
+        employee = partial.employee.where(F.col("employee") != missing)
+
+        def __getattr__(self, name):
+            return getattr(partial, name)
+
+    assert run(erp.raw_report, WithoutOne(), root, queries.AS_OF).where("accepted").count() < accepted.count()
+    for _ in range(2):
+        got = run(erp.raw_report, erp, root, queries.AS_OF).where("accepted")
+        assert got.select("ingest_id").exceptAll(accepted.select("ingest_id")).count() == 0
+        assert got.count() == accepted.count() == spark.read.parquet(f"{root}/ledger").select("record_id").distinct().count()
+        assert spark.read.parquet(f"{root}/ledger").count() == got.count()
