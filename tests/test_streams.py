@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from shopfloor import queries
 from shopfloor.sources.schemas import CENTER_DEVICE, TERMINAL_EVENT
 from shopfloor.streaming import terminal
 
@@ -57,3 +58,8 @@ def test_elapsed_session_open_at_the_end_times_out(spark, tmp_path):
     terminal.finish(spark, [inbox], devices, root, "2026-02-05 00:00:00")
     assert [(r.start_seq, r.outcome) for r in terminal.stream_sessions(spark, root).collect()] == [(1, "timeout")]
     assert [r.state for r in terminal.stream_status(spark, root).collect()] == ["enabled"]
+
+
+def test_windows_equal_the_batch_form(spark, small):
+    got, want = queries.stream_center_motor_minutes(spark, small), queries.center_motor_minutes(spark, small)
+    assert want.count() > 0 and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
