@@ -7,12 +7,14 @@ Completed with the latest report time up to d for every pair hit by day d.
 So all daily versions come from one pass: each assignment carries its pair's
 short list of hit days, the list of report days is exploded per row (a
 generator, not a join), and every version is written in one partitioned
-write.  The marker naming the newest version is written last.
+write, to a folder of the run's own.  The marker naming that folder is written
+last, so readers keep the earlier run's versions until the new ones are whole.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,9 +52,10 @@ def replay_days(assignments: DataFrame, decisions: DataFrame, root: str) -> Data
         else:
             cols.append(F.col(c))
     versions = x.select(*cols, today.alias("changed"), "v")
-    path = os.path.join(root, "versions")
-    versions.write.mode("overwrite").partitionBy("v").parquet(path)
-    sinks.write_text_file(spark, os.path.join(root, sinks.MARKER), days[-1].isoformat())
+    run = uuid.uuid4().hex
+    path = os.path.join(root, "versions", f"run={run}")
+    versions.write.partitionBy("v").parquet(path)
+    sinks.write_text_file(spark, os.path.join(root, sinks.MARKER), f"run={run}/v={days[-1].isoformat()}")
     stored = spark.read.parquet(path)
     per_day = stored.groupBy(F.col("v").cast("date").alias("day")).agg(
         F.sum(F.col("changed").cast("long")).alias("hits"),

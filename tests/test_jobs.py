@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shopfloor import queries
 from shopfloor.operators import ingest, planning
+from shopfloor.sources import sinks
 
 
 def test_ingestion_splits_input_and_rerun_appends_nothing(spark, small):
@@ -35,9 +36,13 @@ def test_bookings_rerun_books_nothing_twice(spark, small):
 def test_snapshot_replay_ends_at_the_api_snapshot(spark, small):
     queries.assignment_snapshot_replay(spark, small)
     root = queries.output_dir(spark, "assignment_snapshots", small)
-    versions = spark.read.parquet(os.path.join(root, "versions"))
-    last = versions.agg(F.max("v")).first()[0]
-    final = versions.where(F.col("v") == last).select("assignment_id", "status", "last_updated")
+    newest = sinks.read_text_file(spark, os.path.join(root, sinks.MARKER))
+    before = spark.read.parquet(os.path.join(root, "versions", newest))
+    rows = before.count()
+    queries.assignment_snapshot_replay(spark, small)
+    assert before.count() == rows  # a rerun leaves the version in use whole
+    newest = sinks.read_text_file(spark, os.path.join(root, sinks.MARKER))
+    final = spark.read.parquet(os.path.join(root, "versions", newest)).select("assignment_id", "status", "last_updated")
     api = queries.complete_assignments_api(spark, small).select("assignment_id", "status", "last_updated")
     assert final.exceptAll(api).count() == 0 and api.exceptAll(final).count() == 0
 
