@@ -1,14 +1,14 @@
 """Motor signals of the terminals: debouncing, level changes, run intervals,
 and link / registry quality of the event stream.
 
-All sequential logic here is window functions over one device's events in
-(ts, seq) order, evaluated in the JVM.  Exact re-deliveries are dropped with
-a partial aggregate first; the windows then share one shuffle by device.
+All sequential logic here is window functions over readings in (ts, seq)
+order, evaluated in the JVM: first within each terminal's UTC day, which leaves
+the few readings of every run that can matter, then over each terminal.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ..functions.exprs import seconds_between, utc_day, whole_seconds_between
@@ -16,6 +16,7 @@ from ..functions.exprs import seconds_between, utc_day, whole_seconds_between
 ELAPSED = "ESP32"
 MOTOR = "RPI-ZERO"
 PROFILE_OF_TYPE = {ELAPSED: "elapsed", MOTOR: "motor"}
+CHANGE = ("device_id", "seq", "changed_at", "level")
 HOLD_MS = 150
 CONFIRMATIONS = 2
 
@@ -32,14 +33,10 @@ def by_device(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["device_id", "seq"])
 
 
-def _order():
-    return Window.partitionBy("device_id").orderBy("ts", "seq")
-
-
 def readings(events: DataFrame) -> DataFrame:
-    """Motor readings: signal rows with a level, once each, clustered by device."""
-    return by_device(events.where((F.col("kind") == F.lit("signal")) & F.col("level").isNotNull())
-                     .select("device_id", "seq", "ts", "level"))
+    """Motor readings: signal rows with a level, copies included."""
+    return events.where((F.col("kind") == F.lit("signal")) & F.col("level").isNotNull()) \
+        .select("device_id", "seq", "ts", "level")
 
 
 def debounce_signal(events: DataFrame, hold_ms: int = HOLD_MS, confirmations: int = CONFIRMATIONS) -> DataFrame:
@@ -51,14 +48,7 @@ def debounce_signal(events: DataFrame, hold_ms: int = HOLD_MS, confirmations: in
     changes are the confirming runs whose level differs from the previous
     confirming run's level.
     """
-    r = readings(events).withColumn("profile", F.lit("elapsed"))
-    return _changes(r, hold_ms, confirmations)
-
-
-def raw_changes(events: DataFrame) -> DataFrame:
-    """Every reading whose level differs from the previous reading (from false)."""
-    r = readings(events).withColumn("profile", F.lit("motor"))
-    return _changes(r, HOLD_MS, CONFIRMATIONS)
+    return _run_marks(readings(events), hold_ms, confirmations).where("accepted").select(*CHANGE)
 
 
 def device_profiles(devices: DataFrame) -> DataFrame:
@@ -74,73 +64,51 @@ def level_changes(events: DataFrame, devices: DataFrame, hold_ms: int = HOLD_MS,
                   confirmations: int = CONFIRMATIONS) -> DataFrame:
     """The level changes each terminal type acts on: debounced for elapsed-time
     terminals, raw flips for motor-time terminals; unregistered devices left out.
-
-    The windows run per terminal and UTC day, stitched across midnight by
-    small per-day summaries.
     """
     prof = device_profiles(devices).select("device_id", "profile")
-    r = readings(events).join(prof, "device_id", "inner")
-    return _changes(r, hold_ms, confirmations)
-
-
-def _changes(r: DataFrame, hold_ms: int, confirmations: int) -> DataFrame:
-    """Changes of readings tagged with a profile: raw flips ('motor') or debounced changes ('elapsed').
-
-    Windows span one terminal's UTC day, so a busy terminal is many tasks.
-
-    Whatever crosses midnight is carried by per-(device, day) summaries,
-    chained over each device's days with window functions on those small
-    tables: the previous day's last level (run boundaries), the start of a
-    run still open at the day's end, the count of its qualifying readings,
-    and the last confirmed level.
+    marks = _run_marks(readings(events).join(prof, "device_id"), hold_ms, confirmations)
+    return marks.where(F.when(F.col("profile") == "motor", F.col("flipped")).otherwise(F.col("accepted"))).select(*CHANGE)
+
+
+def _in_runs(r: DataFrame, order: WindowSpec, hold_ms: int, confirmations: int) -> DataFrame:
+    """``r`` with ``_before`` (previous level), ``_open`` (its run has no earlier confirming reading) and
+    ``_confirms`` (it is the run's ``confirmations``-th reading at least ``hold_ms`` after the first)."""
+    r = r.withColumns({
+        "_before": F.lag("level").over(order), "_n": F.row_number().over(order),
+        "_last": F.lag("_t", confirmations - 1).over(order), "_earlier": F.lag("_t", confirmations).over(order)})
+    r = r.withColumn("_first", F.last(
+        F.when(~F.col("_before").eqNullSafe(F.col("level")), F.struct("_t", "_n")), ignorenulls=True)
+        .over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    held_from, place = F.col("_first._t") + hold_ms * 1000, F.col("_n") - F.col("_first._n")
+    r = r.withColumn("_open", (place < confirmations) | (F.col("_earlier") < held_from))
+    r = r.withColumn("_confirms", F.col("_open") & (place >= confirmations - 1) & (F.col("_last") >= held_from))
+    return r.drop("_n", "_last", "_earlier", "_first")
+
+
+def _run_marks(r: DataFrame, hold_ms: int, confirmations: int) -> DataFrame:
+    """Readings that start or confirm a run, as changes with ``flipped`` (level differs from the reading before) and
+    ``accepted`` (confirms a level other than the one accepted before).
+
+    Within a terminal's UTC day, only the readings of each run up to its
+    confirming one are kept.  A run that began the day before is confirmed no
+    later than it would be if it began at midnight, so these are enough to
+    apply the same rule again over the whole terminal.
     """
-    hold = int(hold_ms) * 1000
-    dk = ["device_id", "day"]
-    r = r.withColumn("day", utc_day("ts")).withColumn("_t", F.unix_micros("ts"))
-    in_day = Window.partitionBy(*dk).orderBy("ts", "seq")
-    days = Window.partitionBy("device_id").orderBy("day")
-    upto = days.rowsBetween(Window.unboundedPreceding, 0)
-    # Previous day's last reading level -> run boundaries for each day's first reading.
-    a = r.groupBy(*dk).agg(F.max_by("level", F.struct("ts", "seq")).alias("_last_level"))
-    a = a.withColumn("_prev_day_level", F.lag("_last_level").over(days)).drop("_last_level")
-    r = r.join(a, dk, "inner")
-    r = r.withColumn("_prev", F.coalesce(F.lag("level").over(in_day), F.col("_prev_day_level")))
-    r = r.withColumn("_new_run", F.coalesce(F.col("_prev") != F.col("level"), F.lit(True)))
-    r = r.withColumn("_run", F.sum(F.col("_new_run").cast("int")).over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
-    # Start of the run open at each day's end (carried while a run spans days).
-    b = r.groupBy(*dk).agg(F.max("_run").alias("_last_run"))
-    starts = r.groupBy(*dk, "_run").agg(F.min("_t").alias("_start"))
-    b = b.join(starts.withColumnRenamed("_run", "_last_run"), dk + ["_last_run"], "left") \
-        .withColumn("_own_start", F.when(F.col("_last_run") > 0, F.col("_start")))
-    b = b.withColumn("_end_start", F.last("_own_start", ignorenulls=True).over(upto))
-    b = b.withColumn("_carry_start", F.lag("_end_start").over(days))
-    r = r.join(b.select(*dk, "_carry_start"), dk, "inner")
-    part = Window.partitionBy(*dk, "_run")
-    r = r.withColumn("_run_start", F.when(F.col("_run") == 0, F.col("_carry_start")).otherwise(F.min("_t").over(part)))
-    r = r.withColumn("_qual", F.col("_t") >= F.col("_run_start") + hold)
-    r = r.withColumn("_qn_day", F.sum(F.col("_qual").cast("int")).over(
-        part.orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, 0)))
-    # Qualifying readings of the run open at each day's end, summed along the run's days.
-    c = r.groupBy(*dk).agg(F.max("_run").alias("_last_run"),
-                           F.max_by("_qn_day", F.struct("ts", "seq")).alias("_q_last"))
-    c = c.withColumn("_chain", F.sum((F.col("_last_run") > 0).cast("int")).over(upto))
-    c = c.withColumn("_chain_q", F.sum("_q_last").over(
-        Window.partitionBy("device_id", "_chain").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)))
-    c = c.withColumn("_carry_q", F.coalesce(F.lag("_chain_q").over(days), F.lit(0)))
-    r = r.join(c.select(*dk, "_carry_q"), dk, "inner")
-    r = r.withColumn("_qn", F.col("_qn_day") + F.when(F.col("_run") == 0, F.col("_carry_q")).otherwise(F.lit(0)))
-    raw_flip = (F.col("profile") == "motor") & (F.col("level") != F.coalesce(F.col("_prev"), F.lit(False)))
-    confirming = (F.col("profile") == "elapsed") & F.col("_qual") & (F.col("_qn") == confirmations)
-    k = r.where(raw_flip | confirming).select("device_id", "day", "profile", "seq", "ts", "level")
-    # Last confirmed level before each day, then the same rule inside the day.
-    d = k.groupBy(*dk).agg(F.max_by("level", F.struct("ts", "seq")).alias("_day_last"))
-    all_days = r.select(*dk).distinct().join(d, dk, "left")
-    all_days = all_days.withColumn("_carry_level", F.last("_day_last", ignorenulls=True).over(
-        days.rowsBetween(Window.unboundedPreceding, -1)))
-    k = k.join(all_days.select(*dk, "_carry_level"), dk, "inner")
-    k = k.withColumn("_prev_c", F.coalesce(F.lag("level").over(in_day), F.col("_carry_level"), F.lit(False)))
-    keep = (F.col("profile") == "motor") | (F.col("level") != F.col("_prev_c"))
-    return k.where(keep).select("device_id", "seq", F.col("ts").alias("changed_at"), "level")
+    in_day = Window.partitionBy("device_id", "_day").orderBy("ts", "seq")
+    order = Window.partitionBy("device_id").orderBy("ts", "seq")
+    r = r.withColumns({"_day": utc_day("ts"), "_t": F.unix_micros("ts")})
+    # Copies of a reading are neighbours in this order.
+    r = r.withColumn("_copy", F.lag("seq").over(in_day).eqNullSafe(F.col("seq"))).where("not _copy")
+    few = _in_runs(r, in_day, hold_ms, confirmations).where("_open").drop("_day", "_copy", "_before", "_open", "_confirms")
+    r = _in_runs(few, order, hold_ms, confirmations)
+    accepted_before = F.last(F.when(F.col("_confirms"), F.col("level")), ignorenulls=True).over(
+        order.rowsBetween(Window.unboundedPreceding, -1))
+    off = F.lit(False)
+    return r.withColumns({
+        "changed_at": F.col("ts"),
+        "flipped": F.col("level") != F.coalesce("_before", off),
+        "accepted": F.col("_confirms") & (F.col("level") != F.coalesce(accepted_before, off)),
+    }).where("flipped or accepted")
 
 
 def pair_runs(changes: DataFrame) -> DataFrame:
@@ -165,17 +133,15 @@ def motor_run_intervals(events: DataFrame, devices: DataFrame) -> DataFrame:
 
 def bounce_rate_by_device(events: DataFrame, hold_ms: int = HOLD_MS, confirmations: int = CONFIRMATIONS) -> DataFrame:
     """Per device and UTC day: readings, raw flips, accepted changes, rejected flips."""
-    per_day = readings(events).groupBy("device_id", utc_day("ts").alias("day")).agg(
-        F.count(F.lit(1)).alias("readings"))
-    flips = raw_changes(events).groupBy("device_id", utc_day("changed_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("raw_flips"))
-    acc = debounce_signal(events, hold_ms, confirmations).groupBy(
-        "device_id", utc_day("changed_at").alias("day")).agg(F.count(F.lit(1)).alias("accepted"))
-    j = per_day.join(flips, ["device_id", "day"], "left").join(acc, ["device_id", "day"], "left")
+    per_day = readings(events).groupBy("device_id", utc_day("ts").alias("day"), "seq").agg(F.lit(1)) \
+        .groupBy("device_id", "day").agg(F.count(F.lit(1)).alias("readings"))
+    marks = _run_marks(readings(events), hold_ms, confirmations).groupBy("device_id", utc_day("changed_at").alias("day")) \
+        .agg(F.count_if("flipped").alias("raw_flips"), F.count_if("accepted").alias("accepted"))
     zero = F.lit(0).cast("long")
-    return j.select("device_id", "day", "readings", F.coalesce("raw_flips", zero).alias("raw_flips"),
-                    F.coalesce("accepted", zero).alias("accepted"),
-                    (F.coalesce("raw_flips", zero) - F.coalesce("accepted", zero)).alias("rejected"))
+    return per_day.join(marks, ["device_id", "day"], "left").select(
+        "device_id", "day", "readings", F.coalesce("raw_flips", zero).alias("raw_flips"),
+        F.coalesce("accepted", zero).alias("accepted"),
+        (F.coalesce("raw_flips", zero) - F.coalesce("accepted", zero)).alias("rejected"))
 
 
 def event_delivery_quality(events: DataFrame, late_after_seconds: int = 3600) -> DataFrame:

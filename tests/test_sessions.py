@@ -121,6 +121,31 @@ def test_day_windowed_changes_across_midnight(spark):
     assert {(r[1], r[3]) for r in whole if r[0] == "M1"} == want_m
 
 
+def test_bouncing_signals_around_midnight_match_the_model(spark):
+    """Made-up readings within a second of midnight, some delivered twice, over several holds and confirmation counts."""
+    import datetime as dt
+    import random
+    from shopfloor.operators import signals
+    from shopfloor.sources.schemas import TERMINAL_EVENT
+    chance = random.Random(5)
+    midnight = dt.datetime(2026, 2, 11, tzinfo=dt.timezone.utc)
+    traces = {}
+    for device in range(60):
+        level, at, traces[f"E{device}"] = True, -900, []
+        for seq in range(1, 41):
+            at += chance.choice([0, 10, 40, 70, 150])
+            level ^= chance.random() < 0.2
+            traces[f"E{device}"].append((seq, midnight + dt.timedelta(milliseconds=at), level))
+    rows = [(d, seq, ts, "C 1", "signal", level, *[None] * 6, ts)
+            for d, trace in traces.items() for seq, ts, level in trace for _ in range(1 + (seq % 7 == 0))]
+    events = spark.createDataFrame(rows, TERMINAL_EVENT)
+    for hold, confirmations in ((150, 2), (0, 1), (60, 3)):
+        got = {(r.device_id, r.seq, r.level) for r in signals.debounce_signal(events, hold, confirmations).collect()}
+        want = {(d, seq, level) for d, trace in traces.items() for seq, _, level in
+                bf.debounce([(bf.micros(ts), seq, level) for seq, ts, level in trace], hold * 1000, confirmations)}
+        assert got == want and want
+
+
 def test_live_status_matches_model(spark, case):
     import datetime as dt
     base, devs, prof = case
