@@ -15,10 +15,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from .storage import stored
 from .tokens import word_encoder
@@ -126,20 +124,14 @@ def pack(pieces: DataFrame, window: int = 2048) -> DataFrame:
     gaps from offset 0 and hold at most ``window`` tokens.
     """
     unit = -(-window // STEPS)
-    steps = -(-window // unit)
-    schema = T.StructType([*pieces.schema, *(T.StructField(n, T.LongType()) for n in ("_step", "_task", "_nth"))])
-
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Number this task's pieces within each step."""
-        seen = np.zeros(steps + 1, np.int64)
-        for batch in batches:
-            step = np.minimum(-(-batch.length.to_numpy() // unit), steps)
-            nth = pd.Series(step).groupby(step).cumcount().to_numpy() + seen[step]
-            seen += np.bincount(step, minlength=steps + 1)
-            yield batch.assign(_step=step, _task=TaskContext.get().partitionId(), _nth=nth)
-
-    numbered = stored(pieces.mapInPandas(number, schema), "pieces")
-    tasks = numbered.groupBy("_step", "_task").agg(F.count("*").alias("_n"))
+    steps = window // unit
+    # Pieces are numbered within their length step and the task that made them, in the JVM: Python workers are reused,
+    # and a second Python step here would leave the encoder's words in twice as many of them.
+    made = stored(pieces.withColumns({
+        "_step": F.least(F.ceil(F.col("length") / unit), F.lit(steps)).cast("long"), "_task": F.spark_partition_id(),
+        "_row": F.monotonically_increasing_id()}), "pieces")
+    numbered = made.withColumn("_nth", F.row_number().over(Window.partitionBy("_step", "_task").orderBy("_row")) - 1)
+    tasks = made.groupBy("_step", "_task").agg(F.count("*").alias("_n"))
     # One row for each length step, so at most STEPS.
     histogram = {r["_step"]: r["_n"] for r in tasks.groupBy("_step").agg(F.sum("_n").alias("_n")).collect()}
     places = pieces.sparkSession.createDataFrame(

@@ -169,6 +169,18 @@ def test_tokens_pack_and_read_back(docs, rows):
         assert [a for a, _ in sorted(found)] == ends[:-1] and ends[-1] <= 2048
 
 
+@pytest.mark.parametrize("window", [100, 1001])
+def test_sequences_hold_at_most_their_window(spark, window):
+    lengths = [1 + (i * i) % window for i in range(1500)] + [window] * 3 + [-(-window // 2)] * 500
+    packed = packing.pack(spark.createDataFrame(list(enumerate(lengths)), "piece long, length long"), window).collect()
+    assert sorted((r.piece, r.length) for r in packed) == list(enumerate(lengths))
+    filled = collections.Counter()
+    for r in sorted(packed, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == filled[r.sequence_id]
+        filled[r.sequence_id] += r.length
+    assert max(filled.values()) <= window
+
+
 def test_pages_read_back_from_archives(spark):
     pages = [(1, "http://a/", "same"), (2, "http://b/\n", "same"), (3, None, None), (4, "u", "é"), (5, "u", ""), (5, "u", ""),
              (None, "u", "same"), (None, "u", "alone"), (None, "u", "alone")]
