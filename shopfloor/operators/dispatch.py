@@ -79,7 +79,7 @@ def _task_rows(erp: Erp, rule: str) -> DataFrame:
     return _with_task_key(ops, erp)
 
 
-def task_queue(erp: Erp, rule: str = "listed", terminal: bool = False) -> DataFrame:
+def task_queue(erp: Erp, rule: str = "listed", terminal: bool = False, center: str | None = None) -> DataFrame:
     """Per work center, the tasks an operator can pick, numbered by name.
 
     A task is a matched operation group (es_grupo 1) or a standalone operation.
@@ -87,10 +87,13 @@ def task_queue(erp: Erp, rule: str = "listed", terminal: bool = False) -> DataFr
     per member operation and ``distinct_job_quantity`` once per task.
     ``terminal=True`` gives the motor-time terminal's variant: any operation not
     'Complete' counts, standalone ids are NULL and missing totals are 0.
+    With ``center``, only that work center's operations are read and numbered.
     """
     if terminal:
         rule = "not_complete"
     rows = _task_rows(erp, rule)
+    if center is not None:
+        rows = rows.where(F.col("work_center") == center)
     keys = ["work_center", "task_id", "name", "es_grupo"]
     # One row per job of a task first: a job's quantity then counts once without comparing jobs.
     per_job = rows.groupBy(*keys, "job", F.col("order_quantity").cast("long").alias("_quantity")).agg(
@@ -173,8 +176,7 @@ def _assignment_details(erp: Erp, a: DataFrame, own_op: bool = True) -> DataFram
     """Employee names and shift, own operation, group name and job of assignments."""
     emp = erp.employee.select("employee", "first_name", "last_name",
                               F.col("shift").alias("employee_shift_code"), F.col("active").alias("_emp_active"))
-    shifts = F.broadcast(erp.work_shift.select(F.col("shift").alias("_shift"),
-                                               F.col("shift_name").alias("employee_shift_name")))
+    shifts = erp.work_shift.select(F.col("shift").alias("_shift"), F.col("shift_name").alias("employee_shift_name"))
     groups = erp.op_group.select(F.col("op_group").alias("_grp"), F.col("name").alias("op_group_name"))
     ops = erp.job_operation.select(F.col("job_operation").alias("_op"), F.col("job").alias("_op_job"),
                                    F.col("description").alias("_op_desc"),
@@ -204,9 +206,11 @@ def active_assignments(erp: Erp) -> DataFrame:
     )
 
 
-def center_assignments(erp: Erp) -> DataFrame:
-    """Per work center, active employees' assignments that are not Closed, numbered."""
+def center_assignments(erp: Erp, center: str | None = None) -> DataFrame:
+    """Per work center, or for ``center`` only, active employees' assignments that are not Closed, numbered."""
     a = erp.emp_assignment.where(F.col("status") != F.lit("Closed"))
+    if center is not None:
+        a = a.where(F.col("work_center") == center)
     x = _assignment_details(erp, a).where(F.col("_emp_active") == F.lit(True))
     group_only = F.col("job_operation").isNull()
     rows = x.select(
@@ -265,8 +269,7 @@ def expanded_assignments(erp: Erp, dedupe: bool = False) -> DataFrame:
     pairs = _assignment_members(erp, dedupe)
     emp = erp.employee.select("employee", "first_name", "last_name",
                               F.col("shift").alias("employee_shift_code"))
-    shifts = F.broadcast(erp.work_shift.select(F.col("shift").alias("_shift"),
-                                               F.col("shift_name").alias("employee_shift_name")))
+    shifts = erp.work_shift.select(F.col("shift").alias("_shift"), F.col("shift_name").alias("employee_shift_name"))
     groups = erp.op_group.select(F.col("op_group").alias("_grp"), F.col("name").alias("op_group_name"))
     own, mem = _operation_side(erp, "_own"), _operation_side(erp, "_mem")
     x = pairs.join(own, pairs["job_operation"] == own["_own_op"], "left")

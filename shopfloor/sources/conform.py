@@ -10,6 +10,8 @@ NULLs stay NULL).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,10 +69,16 @@ def conform_union(frames: list[DataFrame], name: str, as_of: str, source_tz: str
     return out
 
 
-def register_views(spark: SparkSession, erp: Erp) -> None:
-    """Temp views of the tables and of the four report views, for ``spark.sql``."""
+def register_views(spark: SparkSession, erp: Erp, day: str | None = None) -> None:
+    """Temp views of the tables and of the four report views, for ``spark.sql``.
+
+    The two views of work centers report on the UTC ``day``, or on the day of this call.
+    """
     from ..operators import dispatch, reports
     for t in schemas.TABLES:
         getattr(erp, t).createOrReplaceTempView(t)
     dispatch.active_assignments(erp).createOrReplaceTempView("active_assignments")
     reports.production_sessions(erp).createOrReplaceTempView("production_sessions")
+    day = day or dt.datetime.now(dt.timezone.utc).date().isoformat()
+    reports.center_staffing_performance(erp, day).createOrReplaceTempView("center_staffing_performance")
+    reports.daily_center_report(erp, day, day).createOrReplaceTempView("daily_center_report")

@@ -32,3 +32,28 @@ def test_operation_status_and_defaults_for_absent_columns(spark):
     emp = spark.createDataFrame([("E1", "A", "B")], "Employee string, First_Name string, Last_Name string")
     both = conform_union([emp, emp], "employee", "2026-03-05 00:00:00")
     assert both.count() == 2 and both.first()["active"] is True
+
+
+def test_report_views_cover_one_day(spark, small):
+    from pyspark.sql import functions as F
+    from shopfloor.sources.conform import register_views
+    from shopfloor.sources.tables import load
+    erp = load(spark, small)
+    day = erp.time_ledger.agg(F.max("record_date")).first()[0].date().isoformat()
+    register_views(spark, erp, day)
+    hours = spark.sql(f"""select sum(actual_run_hrs) from time_ledger join work_center using (work_center)
+                          where active and record_date >= '{day}' and record_date < date_add('{day}', 1)""").first()[0]
+    assert hours and spark.sql("select sum(booked_hours) from center_staffing_performance").first()[0] == hours
+    assert spark.sql("select sum(total_hours) from daily_center_report").first()[0] == hours
+
+
+def test_one_center_equals_its_part_of_all(spark, small):
+    from shopfloor.operators import dispatch
+    from shopfloor.sources.tables import load
+    erp = load(spark, small)
+    for rows in (dispatch.task_queue, dispatch.center_assignments):
+        everywhere = rows(erp).collect()
+        center = everywhere[0]["work_center"]
+        key = lambda r: r["position"]
+        assert sorted(rows(erp, center=center).collect(), key=key) == sorted(
+            (r for r in everywhere if r["work_center"] == center), key=key)
