@@ -4,6 +4,10 @@ Tokens are counted per cell (source, language, topic).  Iterative proportional
 fitting scales the cells until the weights of every source, language and topic
 meet their targets; a cell's factor, relative to the largest, is the
 probability with which each of its documents is drawn.
+
+Languages and topics have given targets.  Those of the sources follow from
+the corpus itself: a source keeps its share of the tokens up to a typical share,
+so large sources are cut back, and no small one thins out the others.
 """
 
 from __future__ import annotations
@@ -14,8 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 OTHER = "other"
+#: Target shares by dimension; None derives them from the corpus.
 TARGETS = {
-    "source": {"src0": 0.25},
+    "source": None,
     "lang": {"en": 0.56, "de": 0.17, "fr": 0.15, "es": 0.12},
     "topic": {"legal": 0.025, "contact": 0.025},
 }
@@ -27,30 +32,50 @@ def topic(text: Column) -> Column:
             .when(text.rlike(r"@[A-Za-z0-9-]+\.[a-z]"), "contact"))
 
 
-def group_of(value: Column, targets: Mapping[str, float]) -> Column:
-    """The value if it has a target of its own, else ``other``."""
-    return F.when(value.isin(*targets), value).otherwise(OTHER)
+def group_of(value: Column, targets: Mapping[str, float] | None) -> Column:
+    """The value if it has a target of its own, else ``other``; without given targets, every value has one."""
+    return F.coalesce(value, F.lit(OTHER)) if targets is None else F.when(value.isin(*targets), value).otherwise(OTHER)
+
+
+def with_balanced_shares(cells: DataFrame, name: str) -> DataFrame:
+    """``cells`` with ``<name>_share``: the group's share of all tokens, but at most the typical share.
+
+    The typical share is the geometric mean of the shares, weighted by tokens.
+    Among equal groups it is the share of each, and tiny groups hardly move it.
+    """
+    everything = Window.partitionBy()
+    part = F.col("tokens") / F.sum("tokens").over(everything)
+    df = cells.withColumn("_own", F.sum("tokens").over(Window.partitionBy(name)) / F.sum("tokens").over(everything))
+    typical = F.exp(F.sum(part * F.log("_own")).over(everything))
+    return df.withColumn(f"{name}_share", F.least("_own", typical)).drop("_own")
 
 
-def raked(cells: DataFrame, targets: Mapping[str, Mapping[str, float]], rounds: int = 10) -> DataFrame:
+def raked(cells: DataFrame, targets: Mapping[str, Mapping[str, float] | None], rounds: int = 10) -> DataFrame:
     """``cells`` (a column per dimension, and ``tokens``) with ``weight``, whose sums meet the targets.
 
     What the targets of a dimension leave of 1 goes to ``other``.  Targets of
     groups without tokens are shared out over the rest.  There is at most one
-    cell for each combination of named groups, so all fit one task.
+    cell for each combination of groups, a few per source, so all fit one task.
     """
-    df = cells.repartition(1).withColumn("weight", F.col("tokens").cast("double"))
+    df, wanted_shares = cells.repartition(1), {}
+    for name, shares in targets.items():
+        if shares is None:
+            df = with_balanced_shares(df, name)
+            wanted_shares[name] = F.col(f"{name}_share")
+            continue
+        share = F.lit(max(0.0, 1 - sum(shares.values())))
+        for value, wanted in shares.items():
+            share = F.when(F.col(name) == value, F.lit(float(wanted))).otherwise(share)
+        wanted_shares[name] = share
+    df = df.withColumn("weight", F.col("tokens").cast("double"))
     for _ in range(rounds):
-        for name, shares in targets.items():
-            share = F.lit(max(0.0, 1 - sum(shares.values())))
-            for value, wanted in shares.items():
-                share = F.when(F.col(name) == value, F.lit(float(wanted))).otherwise(share)
+        for name, share in wanted_shares.items():
             df = df.withColumn("weight", F.coalesce(
                 F.try_divide(F.col("weight") * share, F.sum("weight").over(Window.partitionBy(name))), F.lit(0.0)))
     return df.withColumn("weight", F.try_divide("weight", F.sum("weight").over(Window.partitionBy())))
 
 
-def mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] = TARGETS, seed: int = 1) -> DataFrame:
+def mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float] | None] = TARGETS, seed: int = 1) -> DataFrame:
     """``row`` (all input columns), ``source``, ``lang``, ``topic``, ``n_tokens``, ``probability``, ``drawn`` of every document.
 
     Tokens are counted as words between white space; a document without any

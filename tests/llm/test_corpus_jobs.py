@@ -130,6 +130,19 @@ def test_mixture_meets_its_targets(spark):
     assert drawn.a == pytest.approx(0.4, abs=0.05)
 
 
+def test_large_sources_of_any_name_are_cut_back_and_even_ones_kept(spark):
+    def mixed(sources):
+        rows = [(i, "five words in each text", "en", s) for i, s in enumerate(sources)]
+        return mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+
+    even = [f"src{i % 10}" for i in range(1000)]
+    assert mixed(even).where("drawn").count() == 1000
+    assert mixed([*even, "tiny"]).where("drawn").count() > 980
+    hot = mixed([*even, *["src7"] * 1000]).selectExpr(
+        "sum(if(source = 'src7', probability, 0)) / sum(probability) hot", "min(if(source = 'src7', 1, probability)) others").first()
+    assert hot.hot < 0.4 and hot.others == pytest.approx(1.0)
+
+
 def test_toxicity_learns_entries_and_scores_unseen_documents(spark):
     """Made-up insults: one whole word and one word beginning with many endings."""
     rng = random.Random(4)
