@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from .storage import stored
 
 #: Letters of other alphabets that look like Latin ones, and the digits and signs written for letters.
-LOOKALIKES = str.maketrans("аеорсухіјѕԁοαεικνρτυ0134578@", "aeopcyxijsdoaeiknptuoieastba")
+DISGUISED, PLAIN = "аеорсухіјѕԁοαεικνρτυ0134578@", "aeopcyxijsdoaeiknptuoieastba"
+LOOKALIKES = str.maketrans(DISGUISED, PLAIN)
 WORD = re.compile(r"\w+")
 #: Beginnings of a word that may become entries; a whole word ends with END.
 STEM_LENGTHS = range(3, 9)
@@ -127,9 +128,8 @@ def learn(docs: DataFrame, labels: DataFrame, rows_per_class: int = 6000, min_sh
     """A lexicon from labelled documents (``labels``: ``doc_id``, ``toxic`` 1 or 0).
 
     Uses at most ``rows_per_class`` documents of each class, chosen by hash of
-    the id.  Of documents whose smallest word hash is equal, which are nearly
-    always copies, one is used: else words of a copied text would look like
-    entries.  An entry occurs in ``min_share`` of the toxic documents at least.
+    the id.  Of documents whose whole folded texts are equal but for white
+    space, one is used: else words of a copied text would look like entries.  An entry occurs in ``min_share`` of the toxic documents at least.
     Without toxic documents the lexicon is empty.
     """
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -138,7 +138,7 @@ def learn(docs: DataFrame, labels: DataFrame, rows_per_class: int = 6000, min_sh
            .unionByName(known.where("toxic = 0").orderBy(*order).limit(rows_per_class)))
     sample = stored(
         docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
-        .withColumn("print", F.array_min(F.transform(F.split(F.lower("text"), r"\s+"), lambda w: F.xxhash64(w))))
+        .withColumn("print", F.sha2(F.trim(F.regexp_replace(F.translate(F.lower("text"), DISGUISED, PLAIN), r"\s+", " ")), 256))
         .groupBy("print", "toxic").agg(F.min("text").alias("text")), "toxicity-sample")
     size = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if not size.get(1):

@@ -159,6 +159,16 @@ def test_toxicity_learns_entries_and_scores_unseen_documents(spark):
     assert toxicity.learn(df.select("doc_id", "text"), df.where("toxic = 0")).weights == {}
 
 
+def test_toxic_texts_that_share_common_words_are_all_learned_from(spark):
+    """Made-up insults, in different texts that all hold the same common words."""
+    rng, insults = random.Random(6), ["zonkard", "quarvic", "blimptor", "frundle"]
+    common = prose(rng, 40)
+    rows = [(i, " ".join([*common, *prose(rng, 10), *([insults[i // 5 % 4]] if i % 5 == 0 else [])]), int(i % 5 == 0)) for i in range(600)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    matcher = toxicity.Matcher(toxicity.learn(df.select("doc_id", "text"), df.select("doc_id", "toxic")))
+    assert all(matcher.rate(word) > 0 for word in insults)
+
+
 def test_tokens_pack_and_read_back(docs, rows):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(BPE)
