@@ -1,10 +1,11 @@
 """URL filtering: explicit rules first, then trust and distrust passed along links between hosts.
 
-Pages without a rule are judged by their host.  Trust starts at hosts whose
-pages the rules mostly allow and follows links forward: a trusted host vouches for what
-it links to.  Distrust starts at hosts of whose pages the rules block half or more, and follows
-links backward: who links to a blocked host is suspect.  Both are personalised
-PageRank; a host is blocked if its distrust outweighs its trust.
+Pages without a rule are judged by their host.  Trust starts at hosts with
+allowed pages and follows links forward: a trusted host vouches for what it
+links to.  Distrust starts at hosts with blocked pages and follows links
+backward: who links to a blocked host is suspect.  A host starts with the share
+of its pages that the rules allow or block.  Both are personalised PageRank; a
+host is blocked if its distrust outweighs its trust.
 """
 
 from __future__ import annotations
@@ -52,24 +53,30 @@ def longest_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column
 
 
 def host_edges(pages: DataFrame) -> DataFrame:
-    """``source``, ``target``, ``share``: each host's links, and half of its weight to and from the parent domain.
+    """``source``, ``target``, ``n``: each host's links, and one to and from the parent of it and of each domain above it.
 
     ``pages`` has ``host`` and ``html``.  Links within a host are left out.
+    Domains connect their hosts whether they have pages or not.  Numeric
+    addresses have no domains, nor have names longer than the 253 characters of a host name.
     """
-    links = (pages.select("host", F.explode(F.regexp_extract_all("html", F.lit(LINK), F.lit(1))).alias("target"))
-             .groupBy(F.col("host").alias("source"), F.lower("target").alias("target")).agg(F.count("*").cast("double").alias("n")))
+    links = stored(pages.select("host", F.explode(F.regexp_extract_all("html", F.lit(LINK), F.lit(1))).alias("target"))
+             .groupBy(F.col("host").alias("source"), F.lower("target").alias("target")).agg(F.count("*").cast("double").alias("n")), "host-links")
+    hosts = pages.select("host").unionByName(links.select(F.col("target").alias("host"))).distinct()
+    labels = F.split("host", r"\.")
+    domains = hosts.where(r"length(host) <= 253 and not host rlike '^[0-9.]+(:[0-9]*)?$'").select(F.explode(F.transform(
+        labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))).alias("host"))
     parent = F.regexp_extract("host", r"^[^.]+\.([^.]+\..+)$", 1)
-    family = pages.select(F.col("host").alias("source"), parent.alias("target")).where("target <> ''").distinct()
+    family = domains.select(F.col("host").alias("source"), parent.alias("target")).where("target <> ''").distinct()
     family = family.unionByName(family.select(F.col("target").alias("source"), F.col("source").alias("target")))
     edges = links.unionByName(family.withColumn("n", F.lit(1.0))).where("source <> target and source <> '' and target <> ''")
     return edges.groupBy("source", "target").agg(F.sum("n").alias("n"))
 
 
 def propagate(edges: DataFrame, seeds: DataFrame, rounds: int = 8, damping: float = 0.85) -> DataFrame:
-    """``kind``, ``host``, ``score``: personalised PageRank from ``seeds`` (``kind``, ``host``).
+    """``kind``, ``host``, ``score``: personalised PageRank from ``seeds`` (``kind``, ``host``, ``score``).
 
     ``trust`` follows the edges, ``distrust`` runs against them; both are
-    computed in one pass per round.  Each seed starts with 1.
+    computed in one pass per round.
     """
     forward = edges.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("next"), "n")
     back = edges.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("next"), "n")
@@ -77,12 +84,12 @@ def propagate(edges: DataFrame, seeds: DataFrame, rounds: int = 8, damping: floa
     out = both.groupBy("kind", "host").agg(F.sum("n").alias("total"))
     steps = stored(both.join(out, ["kind", "host"]).select("kind", "host", "next", (F.col("n") / F.col("total")).alias("share")),
                    "host-steps")
-    start = stored(seeds.select("kind", "host").distinct().withColumn("score", F.lit(1.0)), "host-seeds")
+    start = stored(seeds.select("kind", "host", "score"), "host-seeds")
     scores = start
     for done in range(1, rounds + 1):
         moved = steps.join(scores, ["kind", "host"]).select(
             "kind", F.col("next").alias("host"), (damping * F.col("share") * F.col("score")).alias("score"))
-        scores = (moved.unionByName(start.withColumn("score", F.lit(1 - damping)))
+        scores = (moved.unionByName(start.withColumn("score", (1 - damping) * F.col("score")))
                   .groupBy("kind", "host").agg(F.sum("score").alias("score")))
         if done % 4 == 0:
             scores = stored(scores, "host-scores")
@@ -100,9 +107,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], max_distrust: float =
     ruled = parsed.withColumn("found", longest_rule(F.col("host"), F.col("path"), rules))
     share = {v: F.count_if(F.col("found.verdict") == v) / F.count("*") for v in ("allow", "block")}
     hosts = ruled.where("host <> ''").groupBy("host").agg(share["allow"].alias("allowed"), share["block"].alias("blocked"))
-    seeds = hosts.where("greatest(allowed, blocked) > 0").select(
-        F.when(F.col("blocked") >= 0.5, "distrust").when(F.col("allowed") > F.col("blocked"), "trust").alias("kind"), "host"
-    ).where("kind is not null")
+    seeds = hosts.select("host", F.explode(F.create_map(
+        F.lit("trust"), F.col("allowed"), F.lit("distrust"), F.col("blocked"))).alias("kind", "score")).where("score > 0")
     scores = propagate(host_edges(parsed.select("host", F.col("row.html").alias("html"))), seeds)
     suspect = (scores.groupBy("host").agg(
         F.sum(F.when(F.col("kind") == "distrust", F.col("score")).otherwise(0.0)).alias("distrust"), F.sum("score").alias("total"))

@@ -228,6 +228,14 @@ def test_urls(spark):
         6: ("good.com", "/", None, "allow"), 7: ("linker.com", "/", None, "block"), 8: ("é.com", "", None, "allow")}
 
 
+def test_distrust_reaches_hosts_over_domains_without_pages(spark):
+    pages = [(0, "http://a.x.site.com/de/", ""), (1, "http://a.x.site.com/", ""), (2, "http://a.x.site.com/b", ""), (3, "http://b.y.site.com/", ""),
+             (4, "http://other.com/", ""), (5, "http://10.0.7.1/de/", ""), (6, "http://10.9.7.1/", "")]
+    rules = [url_filter.UrlRule("block", "site.com", "/de/"), url_filter.UrlRule("block", "10.0.7.1", "/de/")]
+    got = url_filter.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules)
+    assert {r.row.page_id for r in got.where("verdict = 'block'").collect()} == {0, 1, 2, 3, 5}
+
+
 def test_pipeline_over_odd_and_empty_documents(spark, docs, tmp_path):
     labels = spark.createDataFrame([(1, 1, 0), (2, 0, 1), (2, 1, None), (None, 1, 1)], "doc_id long, quality int, toxic int")
     for name, df in (("some", docs), ("none", docs.limit(0))):
