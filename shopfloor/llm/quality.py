@@ -2,7 +2,7 @@
 
 Base rules drop documents that are very short or repeat themselves.  For the
 rest, each rule compares one statistic with a cutoff.  Which cutoff, is decided
-per stratum (language) on a labelled holdout: a cutoff may be used only if an
+per stratum (language) on all labelled documents: a cutoff may be used only if an
 exact binomial test shows, corrected for the number of cutoffs tried, that it
 rejects at most a stated share of good documents.
 """
@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .groups import perhaps_among
+
 BREAKS = " \t\n\x0b\x0c\r"
 BREAK_PATTERN = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
@@ -139,24 +141,20 @@ def safe_cutoffs(stats: DataFrame, rules: Sequence[Rule] = RULES, false_rejectio
             .groupBy("stratum", "rule").agg(F.max(F.struct("gain", "cutoff")).cutoff.alias("cutoff")))
 
 
-def judge(docs: DataFrame, labels: DataFrame, rules: Sequence[Rule] = RULES, stratum: str = "lang",
-          holdout_rows: int = 20_000) -> DataFrame:
+def judge(docs: DataFrame, labels: DataFrame, rules: Sequence[Rule] = RULES, stratum: str = "lang") -> DataFrame:
     """``row``, ``stats``, ``kept``: every document with the verdict of all rules.
 
-    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad).  The holdout is
-    at most ``holdout_rows`` labelled ids, chosen by hash; only they are
-    broadcast.  Several labels of one document count as good if any is.  A
-    document whose stratum is null is judged with the others of null stratum.
+    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad).  Cutoffs
+    are chosen on all labelled documents, so that rare strata get theirs too;
+    only statistics are joined with the labels, not texts.  Several labels of
+    one document count as good if any is.  A document whose stratum is null is judged with the others of null stratum.
     """
-    chosen = (labels.where("doc_id is not null and quality is not null")
-              .groupBy("doc_id").agg(F.max("quality").alias("good"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(holdout_rows)
-              .select(F.col("doc_id").alias("labelled_id"), "good"))
-    packed = docs.select(F.struct("*").alias("doc"), "text")
-    held = packed.join(F.broadcast(chosen), F.col("doc.doc_id") == F.col("labelled_id"))
-    cutoffs = safe_cutoffs(statistics(held).select(
-        F.col(f"row.doc.{stratum}").alias("stratum"), F.col("row.good").alias("good"), "stats"), rules)
-    # One row per stratum: at most as many as the holdout has rows.
+    known = (labels.where("doc_id is not null and quality is not null")
+             .groupBy(F.col("doc_id").cast("string").alias("id")).agg(F.max("quality").alias("good")))
+    texts = docs.select(F.col("doc_id").cast("string").alias("id"), F.col(stratum).alias("stratum"), "text")
+    held = statistics(perhaps_among(texts, "id", known)).select("row.id", "row.stratum", "stats").join(known, "id")
+    cutoffs = safe_cutoffs(held.select("stratum", "good", "stats"), rules)
+    # One row per stratum with a cutoff, which takes hundreds of labels each.
     by_stratum = (cutoffs.groupBy("stratum").pivot("rule", [r.name for r in rules]).agg(F.first("cutoff"))
                   .select(F.col("stratum"), F.struct(*[r.name for r in rules]).alias("cutoffs")))
     judged = statistics(docs).join(F.broadcast(by_stratum), F.col(f"row.{stratum}").eqNullSafe(F.col("stratum")), "left")

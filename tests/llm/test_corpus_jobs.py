@@ -84,6 +84,14 @@ def test_cutoffs_reject_bad_documents_only_if_labels_suffice(spark):
     assert quality.judge(docs, labels.where("doc_id < 200")).where("not kept").count() == 0
 
 
+def test_rare_languages_get_cutoffs_from_all_their_labels(spark):
+    docs = spark.range(41_000).selectExpr(
+        "id doc_id", "if(id < 1000, 'xx', 'en') lang",
+        "array_join(transform(sequence(0, 14), k -> concat('word', id * 31 + k)), ' ') || if(id % 4 = 0, repeat(' ####', 5), '') text")
+    judged = quality.judge(docs, docs.selectExpr("doc_id", "int(doc_id % 4 > 0) quality"))
+    assert judged.where("row.lang = 'xx' and not kept").count() == 250
+
+
 def test_near_duplicates(docs, rows):
     sets = collections.defaultdict(list)
     for i, text, *_ in rows:
