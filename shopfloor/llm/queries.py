@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import mixing, near_dedup, packing, quality, token_count, token_files, toxicity, url_filter, vectors, warc
+from . import mixing, near_dedup, packing, quality, ranked_search, token_count, token_files, toxicity, url_filter, vectors, warc
 
 #: Sites to keep and to drop, with all their subdomains.
 URL_RULES = (
@@ -90,3 +90,8 @@ def token_id_files(spark: SparkSession, base: str) -> DataFrame:
     """Every document's place and checksum as read back from bit-packed token files."""
     files = token_files.write_token_files(table(spark, base, "documents"), tokenizer_file("byte_bpe_50k.json"))
     return token_files.read_token_files(files)
+
+
+def ranked_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The 50 documents that match each benchmark item's words best."""
+    return ranked_search.search(table(spark, base, "documents"), table(spark, base, "benchmark"))
