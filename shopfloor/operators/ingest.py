@@ -49,8 +49,8 @@ def parse_time_reports(raw: DataFrame, keys: tuple[str, ...] = ("ingest_id",),
                        keep_body: bool = False) -> DataFrame:
     """Decode report bodies: one row per body, typed fields, ``is_object`` flag.
 
-    A body counts when it parses as a JSON object with at least one field;
-    otherwise every field is NULL.  Texts are taken as given; a number's text
+    A body counts when it parses as a JSON object with at least one field and
+    nothing else follows; otherwise every field is NULL.  Texts are taken as given; a number's text
     is its value written back.  ``hours`` is a number's value, a text's
     leading decimal number (``"1.5h"`` is 1.5), or 0; NULL when absent or
     null.  ``hours_exact`` keeps the exact decimal for rounding.
@@ -60,7 +60,10 @@ def parse_time_reports(raw: DataFrame, keys: tuple[str, ...] = ("ingest_id",),
     v = F.try_parse_json("body")
     t = raw.select(*keys, "received_at", "body", v.alias("_v"))
     kind = F.schema_of_variant("_v")
-    is_object = F.coalesce(kind.startswith("OBJECT<") & (kind != F.lit("OBJECT<>")), F.lit(False))
+    # The parser stops after the first value.  Text after it can't continue both a list and an object, so one of these fails.
+    alone = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))).isNotNull() \
+        & F.try_parse_json(F.concat(F.lit('{"":'), "body", F.lit("}"))).isNotNull()
+    is_object = F.coalesce(kind.startswith("OBJECT<") & (kind != F.lit("OBJECT<>")) & alone, F.lit(False))
     t = t.withColumn("is_object", is_object).withColumn(
         "_v", F.when(F.col("is_object"), F.col("_v")))
     h = _field(F.col("_v"), HOURS_FIELD, "variant")
@@ -207,9 +210,12 @@ LEDGER_COLUMNS = ["record_id", "employee", "job", "job_operation", "op_group", "
 
 def ledger_rows(decisions: DataFrame, with_group: bool, recorded_by: str) -> DataFrame:
     """Accepted decisions as ledger rows with their UTC record day."""
-    acc = decisions.where(F.col("accepted"))
-    return acc.select(
-        "record_id", "employee", "job", "job_operation",
+    return ledger_row(decisions.where(F.col("accepted")), with_group, recorded_by)
+
+
+def ledger_row(decisions: DataFrame, with_group: bool, recorded_by: str, *others: str) -> DataFrame:
+    return decisions.select(
+        *others, "record_id", "employee", "job", "job_operation",
         (F.col("op_group") if with_group else F.lit(None).cast("string")).alias("op_group"),
         "work_center", "part_number", "actual_run_hrs", "status", "record_date",
         F.lit(recorded_by).alias("recorded_by"),

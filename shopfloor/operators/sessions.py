@@ -170,12 +170,12 @@ def expired_sessions(sessions: DataFrame) -> DataFrame:
         (F.col("elapsed_ms").cast("double") / 3_600_000.0).alias("discarded_hours"))
 
 
-def enabled_intervals(sessions: DataFrame) -> DataFrame:
-    """When each terminal let its machine run: start to stop (or timeout)."""
+def enabled_intervals(sessions: DataFrame, *others: str) -> DataFrame:
+    """When each terminal let its machine run: start to stop (or timeout), with any ``others`` of the session's columns."""
     to = F.when(F.col("profile") == "motor", F.col("stopped_at")).otherwise(F.col("ended_at"))
     return sessions.select(
         "device_id", "start_seq", "profile", F.col("started_at").alias("enabled_from"), to.alias("enabled_to"),
-        whole_seconds_between("started_at", to).alias("enabled_seconds"))
+        whole_seconds_between("started_at", to).alias("enabled_seconds"), *others)
 
 
 def _report_json(employee: Column, job: Column, op: Column, group: Column, center: Column, part: Column,

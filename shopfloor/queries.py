@@ -14,8 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import dispatch, ingest, ledger, planning, reports, sessions, signals
-from .plans import booking, carryover, documents, ingestion, loads, snapshots
+from .operators import dispatch, ingest, ledger, oversight, planning, reports, sessions, signals
+from .plans import booking, carryover, close, documents, ingestion, loads, snapshots
 from .session import job_dir, use_utc
 from .sources import sinks
 from .sources.tables import Erp
@@ -339,6 +339,26 @@ def off_center_sessions(spark: SparkSession, base: str) -> DataFrame:
     return sessions.off_center_sessions(_sessions(spark, base), erp.job_operation)
 
 
+def simultaneous_operator_sessions(spark: SparkSession, base: str) -> DataFrame:
+    return oversight.simultaneous_operator_sessions(_sessions(spark, base))
+
+
+def motor_outside_sessions(spark: SparkSession, base: str) -> DataFrame:
+    erp = _erp(spark, base)
+    runs = signals.motor_run_intervals(erp.terminal_event, erp.center_device)
+    return oversight.motor_outside_sessions(runs, _sessions(spark, base), erp.center_device)
+
+
+def operator_utilization_daily(spark: SparkSession, base: str) -> DataFrame:
+    erp = _erp(spark, base)
+    runs = signals.motor_run_intervals(erp.terminal_event, erp.center_device)
+    return oversight.operator_utilization_daily(runs, _sessions(spark, base), erp.employee)
+
+
+def report_latency_daily(spark: SparkSession, base: str) -> DataFrame:
+    return oversight.report_latency_daily(_sessions(spark, base), _erp(spark, base).terminal_booking)
+
+
 def sessions_by_day_carryover(spark: SparkSession, base: str) -> DataFrame:
     """Fold one UTC day at a time with carried device state (written per day)."""
     erp = _erp(spark, base)
@@ -375,6 +395,11 @@ def book_elapsed_time_sessions(spark: SparkSession, base: str) -> DataFrame:
                       "actual_run_hrs")
 
 
+def close_production_days(spark: SparkSession, base: str) -> DataFrame:
+    """Nightly close: book reports and sessions, and publish figures, assignments and dispatch documents with them."""
+    return close.close_days(_erp(spark, base), _sessions(spark, base), output_dir(spark, "close_production_days", base), AS_OF)
+
+
 def replay_unrecorded_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Closed sessions missing from the ledger, re-sent to the ingestion inbox."""
     erp = _erp(spark, base)

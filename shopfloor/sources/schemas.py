@@ -96,6 +96,11 @@ TERMINAL_EVENT = _schema(
     ("order_quantity", I), ("received_at", T),
 )
 
+TERMINAL_BOOKING = _schema(
+    ("record_id", L), ("employee", S), ("job_operation", S), ("work_center", S),
+    ("actual_run_hrs", HOURS), ("status", S), ("record_date", T),
+)
+
 TABLES: dict[str, StructType] = {
     "work_shift": WORK_SHIFT,
     "work_center": WORK_CENTER,
@@ -108,6 +113,7 @@ TABLES: dict[str, StructType] = {
     "time_ledger": TIME_LEDGER,
     "raw_report": RAW_REPORT,
     "terminal_event": TERMINAL_EVENT,
+    "terminal_booking": TERMINAL_BOOKING,
 }
 
 # Time-report body fields, spelled as the terminals send them.

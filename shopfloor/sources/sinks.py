@@ -56,6 +56,16 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def add_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Make the file ``path`` appear with its whole text at once; an existing one is an error."""
+    part = f"{path}.{uuid.uuid4().hex}"
+    write_text_file(spark, part, text)
+    fs, source = _fs(spark, part)
+    target = _fs(spark, path)[1]
+    if fs.exists(target) or not fs.rename(source, target):
+        raise FileExistsError(f"{path} was written by another run")
+
+
 def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Overwrite only the partitions that ``df`` holds rows for."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -105,6 +115,15 @@ def published(spark: SparkSession, root: str, schema: StructType) -> DataFrame |
     return spark.read.schema(schema).parquet(os.path.join(root, f"v={version.strip()}"))
 
 
+def marked_versions(spark: SparkSession, folder: str) -> list[str]:
+    """Texts of the markers in ``folder`` that ``add_marker`` completed, by file name (digits only)."""
+    fs, p = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    names = sorted(st.getPath().getName() for st in fs.listStatus(p))
+    return [read_text_file(spark, f"{folder}/{name}") for name in names if name.isdigit()]
+
+
 def newest_version(spark: SparkSession, path: str, prefix: str = "batch=") -> int | None:
     """The largest numeric ``<prefix><n>`` sub-folder of ``path``, by listing it."""
     fs, p = _fs(spark, path)

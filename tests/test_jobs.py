@@ -170,3 +170,10 @@ def test_time_reports_parse_back_to_their_fields(spark, small):
     b = parsed.select("device_id", "start_seq", *cols, "hours")
     assert parsed.where(~F.col("is_object")).count() == 0
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_bodies_with_text_after_the_object_are_no_reports(spark):
+    made_up = ['{"a": 1}', ' {"a": 1}\n ', '{"a": 1} x', '{"a": 1} {"b": 2}', '{"a": 1}}', '{"a": 1},', '{"a": 1}, {"b": 2}', '{"a": 1}, "b": 2',
+               '{"a": 1}] x', '{"a": 1}} x', "[1]", "{}", None]
+    raw = spark.createDataFrame(list(enumerate(made_up)), "ingest_id long, body string").withColumn("received_at", F.lit(None).cast("timestamp"))
+    assert [r.ingest_id for r in ingest.parse_time_reports(raw).where("is_object").collect()] == [0, 1]
