@@ -150,11 +150,15 @@ def _missing_reason(order) -> Column:
     return r
 
 
+def with_missing_reference(parsed: DataFrame, erp: Erp) -> DataFrame:
+    """Content-valid reports with ``missing``, the first referenced master record that doesn't exist."""
+    valid = validate_time_reports(parsed).where(F.col("valid"))
+    return _with_key_flags(valid, erp).select(*parsed.columns, _missing_reason(API_LOOKUP_ORDER).alias("missing"))
+
+
 def reference_check_reports(parsed: DataFrame, erp: Erp) -> DataFrame:
     """For content-valid reports, the first referenced master record missing."""
-    valid = validate_time_reports(parsed).where(F.col("valid"))
-    flagged = _with_key_flags(valid, erp)
-    return flagged.select("ingest_id", _missing_reason(API_LOOKUP_ORDER).alias("missing"))
+    return with_missing_reference(parsed, erp).select("ingest_id", "missing")
 
 
 def ingest_decisions(parsed: DataFrame, erp: Erp, as_of: str, keys: tuple[str, ...] = ("ingest_id",)) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.exprs import utc_day
+from ..functions.ordering import running_total
 from ..sources.tables import Erp
 from . import dispatch
 
@@ -113,3 +114,28 @@ def session_hours_forecast(erp: Erp, history_days: int = 28) -> DataFrame:
     fc = 0.5 * F.col("recent_mean") + 0.5 * F.coalesce(F.col("weekday_mean"), F.col("recent_mean"))
     return agg.select("work_center", F.date_add("last_day", 1).alias("forecast_day"),
                       F.round(fc, 4).alias("forecast_hours"), "recent_mean", "weekday_mean", "basis_days")
+
+
+def order_completion_forecast(erp: Erp, as_of: str, first_day: str, last_day: str) -> DataFrame:
+    """When each open order will finish, and whether that is after its due date.
+
+    A work center does its open operations one by one, by due date, at the pace
+    of the hours booked there from ``first_day`` to ``last_day``.  An order is done when its last
+    operation is; one at a center without pace makes that unknown.
+    """
+    days = (F.unix_date(F.lit(last_day).cast("date")) - F.unix_date(F.lit(first_day).cast("date")) + 1).cast("double")
+    pace = (erp.time_ledger.where(utc_day("record_date").between(F.lit(first_day), F.lit(last_day)))
+            .groupBy("work_center").agg((F.sum("actual_run_hrs").cast("double") / days).alias("pace")))
+    booked = erp.time_ledger.groupBy("job_operation").agg(F.sum("actual_run_hrs").alias("booked"))
+    none = F.lit(0).cast("decimal(20,4)")
+    left = F.greatest(F.coalesce("est_run_hrs", none) - F.coalesce("booked", none), none).cast("decimal(20,4)")
+    queue = (dispatch.open_operations(erp).select("job_operation", "job", "work_center", "est_run_hrs")
+             .join(erp.job.select("job", "due_date"), "job").join(booked, "job_operation", "left")
+             .select("job", "due_date", "work_center", "job_operation", left.alias("hours")))
+    queue = running_total(queue, ["work_center"], [F.col("due_date").asc_nulls_last(), F.col("job_operation")], "hours", "hours_until_done")
+    done = queue.join(pace.where("pace > 0"), "work_center", "left").withColumn("days", F.col("hours_until_done").cast("double") / F.col("pace"))
+    orders = done.groupBy("job", "due_date").agg(
+        F.sum("hours").cast("decimal(20,4)").alias("remaining_hours"),
+        F.when(F.count("days") == F.count("*"), F.max("days")).alias("days_to_finish"))
+    finish = F.unix_micros(F.lit(as_of).cast("timestamp")) + F.col("days_to_finish") * 86_400_000_000
+    return orders.select("job", "due_date", "remaining_hours", "days_to_finish", (finish > F.unix_micros("due_date")).alias("late"))

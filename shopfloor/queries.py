@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import dispatch, ingest, ledger, oversight, planning, reports, sessions, signals
+from .operators import dispatch, ingest, ledger, oversight, planning, repair, reports, sessions, signals
 from .plans import booking, carryover, close, documents, ingestion, loads, snapshots
 from .session import job_dir, use_utc
 from .sources import sinks
@@ -257,6 +257,14 @@ def ingest_quality_daily(spark: SparkSession, base: str) -> DataFrame:
     return ingest.ingest_quality_daily(d)
 
 
+def repair_report_references(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected reports with the master keys they mean; those found whole go to the ingestion input."""
+    erp = _erp(spark, base)
+    found = repair.repair_references(ingest.parse_time_reports(erp.raw_report), erp)
+    return ingestion.resend_repaired(found, os.path.join(output_dir(spark, "repair_report_references", base), "input")) \
+        .select("ingest_id", "missing", *repair.REFERENCES, "repairable")
+
+
 def shift_hours_by_center(spark: SparkSession, base: str) -> DataFrame:
     return reports.shift_hours_by_center(_erp(spark, base))
 
@@ -520,3 +528,7 @@ def run_hours_model(spark: SparkSession, base: str) -> DataFrame:
 
 def session_hours_forecast(spark: SparkSession, base: str) -> DataFrame:
     return planning.session_hours_forecast(_erp(spark, base))
+
+
+def order_completion_forecast(spark: SparkSession, base: str) -> DataFrame:
+    return planning.order_completion_forecast(_erp(spark, base), AS_OF, FIRST_DAY, LAST_DAY)

@@ -26,11 +26,11 @@ RENAMES = {
 
 # Defaults for columns a layout does not have at all.
 ABSENT_DEFAULTS = {"active": True, "est_run_hrs": 0}
-DATE_DEFAULTS = ("created_date", "last_modified", "record_date", "last_updated", "assigned_date", "hire_date")
+DATE_DEFAULTS = ("created_date", "last_modified", "record_date", "last_updated", "assigned_date")
 
 
-def conform_table(df: DataFrame, name: str, as_of: str, source_tz: str = "UTC") -> DataFrame:
-    """``df`` in the declared schema of table ``name``.
+def conform_table(df: DataFrame, name: str, as_of: str, source_tz: str = "UTC", *others: str) -> DataFrame:
+    """``df`` in the declared schema of table ``name``, and any ``others`` of its columns as they are.
 
     Column names are matched case-insensitively after the renames; times are
     read as wall-clock times of ``source_tz`` and stored as UTC instants;
@@ -49,15 +49,15 @@ def conform_table(df: DataFrame, name: str, as_of: str, source_tz: str = "UTC")
             if f.dataType.simpleString() == "timestamp" and source_tz != "UTC":
                 c = F.to_utc_timestamp(c.cast("timestamp"), source_tz)
             elif f.dataType.simpleString().startswith("decimal"):
-                c = F.round(c.cast("decimal(38,10)"), f.dataType.scale)
-            cols.append(c.cast(f.dataType).alias(f.name))
+                c = F.round(c.try_cast("decimal(38,10)"), f.dataType.scale)
+            cols.append(c.try_cast(f.dataType).alias(f.name))
         elif f.name in ABSENT_DEFAULTS:
             cols.append(F.lit(ABSENT_DEFAULTS[f.name]).cast(f.dataType).alias(f.name))
         elif f.name in DATE_DEFAULTS:
             cols.append(F.lit(as_of).cast("timestamp").alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return df.select(*cols)
+    return df.select(*cols, *others)
 
 
 def conform_union(frames: list[DataFrame], name: str, as_of: str, source_tz: str = "UTC") -> DataFrame:

@@ -13,10 +13,16 @@ PURE = [
     "center_staffing_performance", "operator_summary", "hours_vs_estimate", "task_progress", "job_progress",
     "operator_center_hours", "duplicate_bookings", "integrity_audit", "validate_time_reports",
     "reference_check_reports", "debounce_signal", "motor_run_intervals", "bounce_rate_by_device",
-    "event_delivery_quality", "device_registry_mismatch",
+    "event_delivery_quality", "device_registry_mismatch", "order_completion_forecast",
 ]
 
 
+@pytest.fixture(autouse=True)
+def whole_plans(spark, monkeypatch):
+    """Checkpoints cut a plan off from what lies before them; without them, all of it can be tested."""
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda df, eager=True: df)
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
