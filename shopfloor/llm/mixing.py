@@ -17,6 +17,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .storage import stored
+
 OTHER = "other"
 #: Target shares by dimension; None derives them from the corpus.
 TARGETS = {
@@ -53,8 +55,9 @@ def with_balanced_shares(cells: DataFrame, name: str) -> DataFrame:
 def raked(cells: DataFrame, targets: Mapping[str, Mapping[str, float] | None], rounds: int = 10) -> DataFrame:
     """``cells`` (a column per dimension, and ``tokens``) with ``weight``, whose sums meet the targets.
 
-    What the targets of a dimension leave of 1 goes to ``other``.  Targets of
-    groups without tokens are shared out over the rest.  There is at most one
+    What the targets of a dimension leave of 1 goes to ``other``.  If they leave
+    nothing, ``other`` keeps its own share of the tokens, and they share the rest.
+    Targets of groups without tokens are shared out over the rest, too.  There is at most one
     cell for each combination of groups, a few per source, so all fit one task.
     """
     df, wanted_shares = cells.repartition(1), {}
@@ -63,9 +66,12 @@ def raked(cells: DataFrame, targets: Mapping[str, Mapping[str, float] | None], r
             df = with_balanced_shares(df, name)
             wanted_shares[name] = F.col(f"{name}_share")
             continue
-        share = F.lit(max(0.0, 1 - sum(shares.values())))
+        given, everything = sum(shares.values()), Window.partitionBy()
+        own = F.sum(F.when(F.col(name) == OTHER, F.col("tokens")).otherwise(0)).over(everything) / F.sum("tokens").over(everything)
+        df = df.withColumn(f"{name}_other", F.lit(1 - given) if given < 1 - 1e-9 else own)
+        share = F.col(f"{name}_other")
         for value, wanted in shares.items():
-            share = F.when(F.col(name) == value, F.lit(float(wanted))).otherwise(share)
+            share = F.when(F.col(name) == value, F.lit(wanted / given) * (1 - F.col(f"{name}_other"))).otherwise(share)
         wanted_shares[name] = share
     df = df.withColumn("weight", F.col("tokens").cast("double"))
     for _ in range(rounds):
@@ -90,7 +96,8 @@ def mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float] | None] = TAR
         (F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)).alias("draw"))
     cells = parsed.groupBy(*names).agg(F.sum("n_tokens").alias("tokens"))
     factor = F.col("weight") / F.col("tokens")
-    chances = raked(cells, targets).select(
-        *names, F.coalesce(F.try_divide(factor, F.max(factor).over(Window.partitionBy())), F.lit(0.0)).alias("probability"))
-    return (parsed.join(F.broadcast(chances), names)
+    # Stored, the table's size is known: a small one is broadcast, and one with very many sources is joined by shuffling.
+    chances = stored(raked(cells, targets).select(
+        *names, F.coalesce(F.try_divide(factor, F.max(factor).over(Window.partitionBy())), F.lit(0.0)).alias("probability")), "chances")
+    return (parsed.join(chances, names)
             .select("row", *names, "n_tokens", "probability", (F.col("draw") < F.col("probability")).alias("drawn")))

@@ -122,6 +122,10 @@ def confirmed(words: int, percent: int):
     """Edges that connect the documents of one tile that are linked on their full sets."""
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         sets = [shingles(t, words) for t in rows.text]
+        # An id can also name a text without words, which is linked with nothing.
+        rows, sets = rows[[len(s) > 0 for s in sets]], [s for s in sets if len(s)]
+        if not sets:
+            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
         sizes = np.array([len(s) for s in sets])
         _, codes = np.unique(np.concatenate(sets), return_inverse=True)
         bounds = np.concatenate([[0], np.cumsum(sizes)])

@@ -236,12 +236,60 @@ def test_urls(spark):
         6: ("good.com", "/", None, "allow"), 7: ("linker.com", "/", None, "block"), 8: ("é.com", "", None, "allow")}
 
 
+def blocked(spark, pages: dict[str, int], rules) -> set[str]:
+    """Hosts without a blocking rule for ``/``, of which that page is blocked; ``pages`` has the number of pages below ``/de/`` of each host."""
+    rows = [(k, f"http://{host}/{'de/' if k < n else ''}", "") for host, n in pages.items() for k in range(max(n, 0) + 1)]
+    got = url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("*", "'x' as host", "1 as rule"), rules)
+    return {r.host for r in got.where("rule is null and verdict = 'block'").collect()}
+
+
 def test_distrust_reaches_hosts_over_domains_without_pages(spark):
-    pages = [(0, "http://a.x.site.com/de/", ""), (1, "http://a.x.site.com/", ""), (2, "http://a.x.site.com/b", ""), (3, "http://b.y.site.com/", ""),
-             (4, "http://other.com/", ""), (5, "http://10.0.7.1/de/", ""), (6, "http://10.9.7.1/", "")]
+    hosts = {**{f"s{k}.x.site.com": 40 for k in range(6)}, "s9.x.site.com": 0, "b.y.other.com": 0, "10.0.7.1": 9, "10.9.7.1": 0}
     rules = [url_filter.UrlRule("block", "site.com", "/de/"), url_filter.UrlRule("block", "10.0.7.1", "/de/")]
+    assert blocked(spark, hosts, rules) == set(hosts) - {"b.y.other.com", "10.9.7.1"}
+
+
+def test_one_bad_page_or_site_leaves_others_allowed(spark):
+    pages = [(k, f"http://w{k % 3}.large.com/{k}", "") for k in range(500)] + [(500, "http://w1.large.com/de/", "")]
+    pages += [(600 + k, f"http://{host}/", "") for k, host in enumerate(["spam.co.uk", "honest.co.uk", "news.co.uk"])]
+    rules = [url_filter.UrlRule("block", "large.com", "/de/"), url_filter.UrlRule("block", "spam.co.uk")]
     got = url_filter.judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules)
-    assert {r.row.page_id for r in got.where("verdict = 'block'").collect()} == {0, 1, 2, 3, 5}
+    assert {r.row.page_id for r in got.where("verdict = 'block'").collect()} == {500, 600}
+
+
+def test_scores_equal_a_plain_pagerank(spark):
+    rng = random.Random(8)
+    edges = {(f"h{rng.randrange(12)}", f"h{rng.randrange(12)}"): float(rng.randint(1, 4)) for _ in range(40)}
+    seeds = {(kind, f"h{k}"): rng.random() for kind in ("trust", "distrust") for k in range(6)}
+    want = {}
+    for kind in ("trust", "distrust"):
+        steps = {((a, b) if kind == "trust" else (b, a)): n for (a, b), n in edges.items()}
+        start = {host: score for (k, host), score in seeds.items() if k == kind}
+        scores = dict(start)
+        for _ in range(8):
+            moved = collections.Counter({host: 0.15 * score for host, score in start.items()})
+            for (a, b), n in steps.items():
+                moved[b] += 0.85 * scores.get(a, 0) * n / sum(m for (c, _), m in steps.items() if c == a)
+            scores = moved
+        want |= {(kind, host): pytest.approx(score) for host, score in scores.items() if score}
+    got = url_filter.propagate(spark.createDataFrame([(*e, n) for e, n in edges.items()], "source string, target string, n double"),
+                               spark.createDataFrame([(*s, v, 1.0) for s, v in seeds.items()], "kind string, host string, score double, most double"))
+    assert {(r.kind, r.host): r.score for r in got.where("score > 0").collect()} == want
+
+
+def test_languages_without_a_target_keep_their_share(spark):
+    rows = [(k, f"word {k} and more", lang, f"s{k % 4}") for k, lang in enumerate(["en"] * 300 + ["de"] * 90 + ["fr"] * 80 + ["es"] * 70 + ["it"] * 40 + [None] * 20)]
+    mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    own = mixed.selectExpr("sum(if(lang = 'other', probability * n_tokens, 0)) / sum(probability * n_tokens)", "min(probability)").first()
+    assert own[0] == pytest.approx(0.1, abs=0.005) and own[1] > 0
+
+
+def test_an_id_with_an_empty_text_and_near_copies(spark):
+    """Made-up copies: one text with a changed word, whose id also names an empty text."""
+    text = [f"w{k}" for k in range(200)]
+    rows = [(1, " ".join(text)), (2, " ".join([*text[:-1], "other"])), (2, ""), (2, None), (3, "apart from all others here")]
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {(1, 1), (2, 1), (3, 3)} and len(got) == 5
 
 
 def test_pipeline_over_odd_and_empty_documents(spark, docs, tmp_path):
