@@ -7,7 +7,6 @@ keeps, with their columns as they came; the last returns the packed pieces.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopfloor.llm import mixing, near_dedup, packing, quality, toxicity
 from shopfloor.llm.queries import table, tokenizer_file
@@ -25,11 +24,11 @@ def not_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """One document of each group of near-duplicates; rows without ``doc_id`` all stay."""
+    """One document of each group of near-duplicates; rows without ``doc_id`` all stay, and so do different texts of one ``doc_id``."""
     dropped = near_dedup.near_duplicates(docs).where("not kept").select("doc_id").distinct()
     unnamed = docs.where("doc_id is null")
     named = docs.where("doc_id is not null").join(dropped, "doc_id", "left_anti").select(*docs.columns)
-    return named.dropDuplicates(["doc_id"]).unionByName(unnamed)
+    return named.dropDuplicates(["doc_id", "text"]).unionByName(unnamed)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -38,9 +37,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Token pieces of all documents with their place in sequences of 2048 tokens."""
-    pieces = packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json"))
-    return packing.pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    """Token pieces of all documents, ``ids`` included, with their place in sequences of 2048 tokens."""
+    return packing.pack(packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json")))
 
 
 STAGES = [
