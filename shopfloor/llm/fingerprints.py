@@ -17,7 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 16
@@ -111,14 +111,6 @@ def compare(one: str, other: str) -> float:
     return min(total / n, 1.0)
 
 
-def likeness(one: str, other: str) -> Column:
-    """Likeness of two columns of fingerprints; null if either is null."""
-    def compared(ones: pd.Series, others: pd.Series) -> pd.Series:
-        return pd.Series([None if a is None or b is None else compare(a, b) for a, b in zip(ones, others)], dtype="float64")
-
-    return F.pandas_udf(compared, "double")(one, other)
-
-
 def level_ranks(texts: DataFrame, column: str = "text") -> list[int]:
     """Rank of every entropy level: 0 for the one that the fewest windows of all texts have."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -135,9 +127,11 @@ def level_ranks(texts: DataFrame, column: str = "text") -> list[int]:
     return np.argsort(np.argsort(windows, kind="stable"), kind="stable").tolist()
 
 
-def with_fingerprints(df: DataFrame, columns: dict[str, str], ranks: list[int]) -> DataFrame:
+def with_fingerprints(df: DataFrame, columns: dict[str, str], ranks: list[int], alike: dict[str, tuple[str, str]] = {}) -> DataFrame:
     """``df`` with a fingerprint for each text column: ``columns`` maps new names to those of the texts.
 
+    ``alike`` maps further new names to two of the fingerprints, whose likeness they hold.
+
     A null text counts as empty.  An empty text has no features; its fingerprint
     equals that of empty texts only.  A column that already has a new name is
     replaced; all others stay, and so do repeated rows.
@@ -147,9 +141,11 @@ def with_fingerprints(df: DataFrame, columns: dict[str, str], ranks: list[int])
     def of_texts(*texts: pd.Series) -> pd.DataFrame:
         # Neighbouring rows and columns often hold the same text.
         known = lru_cache(maxsize=64)(lambda text: fingerprint(text, table))
-        rows = [[known(text or b"") for text in row] for row in zip(*texts)]
-        return pd.DataFrame(rows, columns=list(columns))
+        made = pd.DataFrame([[known(text or b"") for text in row] for row in zip(*texts)], columns=list(columns))
+        for name, (one, other) in alike.items():
+            made[name] = [compare(a, b) for a, b in zip(made[one], made[other])]
+        return made
 
-    made = F.pandas_udf(of_texts, ", ".join(f"`{name}` string" for name in columns))
+    made = F.pandas_udf(of_texts, ", ".join([f"`{name}` string" for name in columns] + [f"`{name}` double" for name in alike]))
     return (df.withColumn("_made", made(*[F.col(text).cast("binary") for text in columns.values()]))
-            .withColumns({name: F.col(f"_made.`{name}`") for name in columns}).drop("_made"))
+            .withColumns({name: F.col(f"_made.`{name}`") for name in [*columns, *alike]}).drop("_made"))

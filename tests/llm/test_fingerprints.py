@@ -40,8 +40,9 @@ def test_likeness_follows_the_shared_part(spark):
     texts = [made_up_text(seed, n) for seed, n in ((1, 60), (2, 300), (3, 9000))]
     rows = [(i, t, t[:len(t) // 2] + made_up_text(i + 10, 9000)[:len(t) // 2], made_up_text(i + 20, 400)) for i, t in enumerate(texts)]
     df = spark.createDataFrame(rows, "doc_id long, text string, edited string, other string")
-    made = fp.with_fingerprints(df, {"one": "text", "two": "edited", "three": "other"}, fp.level_ranks(df))
-    for row in made.select(fp.likeness("one", "two"), fp.likeness("two", "one"), fp.likeness("one", "three")).collect():
+    made = fp.with_fingerprints(df, {"one": "text", "two": "edited", "three": "other"}, fp.level_ranks(df),
+                                {"a": ("one", "two"), "b": ("two", "one"), "c": ("one", "three")})
+    for row in made.select("a", "b", "c").collect():
         assert 0.3 < row[0] < 0.75 and abs(row[0] - row[1]) < 0.2 and row[2] < 0.1
 
 
