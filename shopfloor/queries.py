@@ -14,8 +14,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .operators import dispatch, ingest, ledger, oversight, planning, repair, reports, sessions, signals
+from .operators import dispatch, ingest, ledger, orders, oversight, planning, repair, reports, sessions, signals
 from .plans import booking, carryover, close, documents, ingestion, loads, snapshots
+from .plans import orders as order_plans
 from .session import job_dir, use_utc
 from .sources import sinks
 from .sources.tables import Erp
@@ -520,6 +521,22 @@ def stream_time_report_ingest(spark: SparkSession, base: str) -> DataFrame:
     return out.select(*ingest.DECISION_COLUMNS)
 
 
+# -------------------------------------------------------------------- orders
+
+def advance_order_status(spark: SparkSession, base: str) -> DataFrame:
+    """Operations and jobs moved on by the booked work, published with the changes for the ERP."""
+    return order_plans.advance_order_status(_erp(spark, base), output_dir(spark, "advance_order_status", base), AS_OF)
+
+
+def settle_order_hours(spark: SparkSession, base: str) -> DataFrame:
+    """Booked hours split over the orders they were worked for, published with each order's total."""
+    return order_plans.settle_order_hours(_erp(spark, base), output_dir(spark, "settle_order_hours", base))
+
+
+def order_flow_between_centers(spark: SparkSession, base: str) -> DataFrame:
+    return orders.order_flow_between_centers(_erp(spark, base))
+
+
 # ------------------------------------------------------------------ planning
 
 def run_hours_model(spark: SparkSession, base: str) -> DataFrame:
