@@ -27,6 +27,17 @@ def test_words_encode_as_whole_texts(texts):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [e.ids for e in whole]
 
 
+def test_many_new_words_encode_as_whole_texts():
+    """More words than are encoded together, with punctuation, other scripts and odd white space between and inside them."""
+    rng, encoder = random.Random(3), tokens.WordEncoder(BPE)
+    parts = [" ", " ", " ", "\n", "\t", "\r", "\u00a0", "\u3000", "\x85", "\x00", "\u200b", "a", "Word", "é", "ß", "ª", "ʰ", "Ω", "я", "中", "1", "²",
+             "'s", "'ll", "'", "’", ".", ",", "##", "_", "-", "😀", "\u0301", "<|endoftext|>"]
+    for _ in range(30):
+        texts = ["".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(200)]
+        whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [e.ids for e in whole]
+
+
 @settings(deadline=None, max_examples=200)
 @given(TEXTS)
 def test_counts_equal_the_unigram_tokenizer(text):
