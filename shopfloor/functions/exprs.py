@@ -52,10 +52,6 @@ def whole_seconds_between(start: str | Column, end: str | Column) -> Column:
     return F.floor((F.unix_micros(col(end)) - F.unix_micros(col(start))) / 1_000_000).cast("long")
 
 
-def whole_millis_between(start: str | Column, end: str | Column) -> Column:
-    return F.floor((F.unix_micros(col(end)) - F.unix_micros(col(start))) / 1_000).cast("long")
-
-
 def seconds_between(start: str | Column, end: str | Column) -> Column:
     """Exact seconds (microsecond precision) from ``start`` to ``end`` as double."""
     return (F.unix_micros(col(end)) - F.unix_micros(col(start))).cast("double") / 1e6
@@ -91,11 +87,6 @@ def saturated_decimal(number: str | Column) -> Column:
                       F.when(try_cast(number, "double") > 0, end).when(try_cast(number, "double") < 0, -end))
 
 
-def round_half_up(dec: str | Column, scale: int = 4) -> Column:
-    """Round an exact decimal half up (Spark's ``round`` is HALF_UP on decimals)."""
-    return F.round(col(dec), scale)
-
-
 def hours_from_seconds(seconds: str | Column) -> Column:
     """Seconds to hours as DECIMAL(10,4), rounded half up, in exact integer steps.
 
@@ -112,7 +103,3 @@ def hours_from_millis(ms: str | Column) -> Column:
     m = col(ms).cast("long")
     tenk = F.floor((m + 180) / 360).cast("decimal(20,0)")
     return try_cast(tenk / F.lit(10000), "decimal(10,4)")
-
-
-def null_safe_eq(a: str | Column, b: str | Column) -> Column:
-    return col(a).eqNullSafe(col(b))

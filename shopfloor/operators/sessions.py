@@ -306,16 +306,6 @@ CARRY_SCHEMA = StructType([StructField("kind", _S)] + SESSION_SCHEMA.fields + [
     f for f in STATE_SCHEMA.fields if f.name not in _SESSION_NAMES])
 
 
-def carry_sessions(carry: DataFrame) -> DataFrame:
-    return carry.where(F.col("kind") == "session").select(*[f.name for f in SESSION_SCHEMA.fields])
-
-
-def carry_states(carry: DataFrame) -> DataFrame:
-    """State rows of a day's output.  Columns shared with sessions (work
-    fields, start_seq, ...) hold the state's values on these rows."""
-    return carry.where(F.col("kind") == "state").select(*[f.name for f in STATE_SCHEMA.fields])
-
-
 def finish_states(carried: DataFrame) -> DataFrame:
     """Close what is still open at the end of input (elapsed-time timeouts and
     open motor-time sessions), as the whole-history fold does."""
