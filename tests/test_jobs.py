@@ -177,3 +177,23 @@ def test_bodies_with_text_after_the_object_are_no_reports(spark):
                '{"a": 1}] x', '{"a": 1}} x', "[1]", "{}", None]
     raw = spark.createDataFrame(list(enumerate(made_up)), "ingest_id long, body string").withColumn("received_at", F.lit(None).cast("timestamp"))
     assert [r.ingest_id for r in ingest.parse_time_reports(raw).where("is_object").collect()] == [0, 1]
+
+
+def test_repeated_readings_are_left_out_before_the_fold(spark, tmp_path):
+    from shopfloor.operators import sessions
+    from shopfloor.plans import carryover
+    # Made-up readings of an elapsed-time terminal: on from just before midnight, confirmed after it, for an hour; then off.
+    midnight, tenth = 1_770_249_600_000_000, 100_000
+    at = [midnight - tenth // 2 + i * tenth for i in range(600)]
+    rows = [("T", "elapsed", at[0] - 1, 0, "start", None)] + [("T", "elapsed", t, i + 1, "reading", i < 500) for i, t in enumerate(at)] \
+        + [("T", "elapsed", at[-1] + 1, 601, "stop", None)]
+    events = spark.createDataFrame(rows, "device_id string, profile string, ts_us long, seq long, kind string, level boolean")
+    events = events.select("*", *[F.lit(None).cast(sessions.SESSION_SCHEMA[c].dataType).alias(c) for c in sessions.WORK_FIELDS],
+                           F.to_date(F.timestamp_micros("ts_us")).alias("day"))
+    kept = carryover.acted_on(events)
+    assert kept.count() < 20
+
+    def ended(df):
+        none = spark.createDataFrame([], sessions.STATE_SCHEMA)
+        return sessions.fold_day(df.drop("day"), none).where("kind = 'session'").select("start_seq", "outcome", "motor_from", "elapsed_ms").collect()
+    assert ended(kept) == ended(events) and len(ended(kept)) == 1
