@@ -27,13 +27,15 @@ from __future__ import annotations
 import json
 import os
 import sys
+import zlib
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (
-    ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType,
+    ArrayType, BinaryType, BooleanType, IntegerType, LongType, StringType, StructField, StructType,
 )
 
 from ..operators import fold as fold_module
@@ -59,26 +61,23 @@ OUT_SCHEMA = StructType([
     StructField("open_since", _L), StructField("as_of", _L), StructField("center", _S),
     StructField("on_at", _L), StructField("off_at", _L),
 ])
-OUT_COLUMNS = [f.name for f in OUT_SCHEMA.fields]
-
-STATE_TYPES = StructType([StructField("center", _S), StructField("ended", _B), StructField("pending", _S),
-                          StructField("fold", _S)])
-
-def _event_rows(pdf: pd.DataFrame) -> list[list]:
-    out = []
-    for r in pdf.itertuples(index=False):
-        row = [int(r.ts_us), int(r.seq), r.kind, None if pd.isna(r.level) else bool(r.level)]
-        for k in WORK_FIELDS:
-            v = getattr(r, k)
-            if k in ("jobs", "job_operations"):
-                v = None if v is None else [str(x) for x in v]
-            elif k == "order_quantity":
-                v = None if v is None or pd.isna(v) else int(v)
-            elif v is not None and not isinstance(v, str):
-                v = None
-            row.append(v)
-        out.append(row)
-    return out
+
+#: Events not yet final are packed (see ``_pack``); ``starts`` has the work fields of the start events among them, by seq.
+STATE_TYPES = StructType([StructField("center", _S), StructField("ended", _B), StructField("pending", BinaryType()),
+                          StructField("starts", _S), StructField("fold", _S)])
+
+#: An event's code is its place here; readings have their level as code.
+KINDS = ["reading", "reading", "start", "stop", "submit", "qty_up", "qty_down", "end", "clock"]
+START, END = KINDS.index("start"), KINDS.index("end")
+
+
+def _pack(events: np.ndarray) -> bytes:
+    """Events (rows ts, seq and code; in order) as few bytes: steps between neighbours are small and much alike."""
+    return zlib.compress(np.diff(events, prepend=0).astype("<i8").tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), "<i8").reshape(3, -1).cumsum(axis=1)
 
 
 def _status_row(device_id: str, profile: str, fold: DeviceFold, as_of: int, center, ended: bool) -> dict:
@@ -92,39 +91,38 @@ def _status_row(device_id: str, profile: str, fold: DeviceFold, as_of: int, cent
 
 
 def _device_step(key, frames, state):
-    """State function: buffer events, fold those behind the watermark."""
+    """State function: buffer events, fold those behind the watermark.  Yields output rows as JSON."""
     device_id = key[0]
     if state.exists:
-        center, ended, pending_json, fold_json = state.get
+        center, ended, packed, starts_json, fold_json = state.get
         st = state_from_row(json.loads(fold_json))
-        pending = json.loads(pending_json)
+        events, starts = [_unpack(packed)], {int(k): v for k, v in json.loads(starts_json).items()}
     else:
-        center, ended, st, pending = None, False, None, []
-    seen = {p[1] for p in pending}
+        center, ended, st, events, starts = None, False, None, [], {}
     for pdf in frames:
         if len(pdf) == 0:
             continue
         if st is None:
             st = DeviceState(profile=str(pdf["profile"].iloc[0]))
         center = center or pdf["center"].iloc[0]
-        for row in _event_rows(pdf):
-            if row[1] not in seen:
-                seen.add(row[1])
-                pending.append(row)
+        events.append(pdf[["ts_us", "seq", "code"]].to_numpy("int64").T)
+        work = pdf["work"].to_numpy()
+        for i in np.flatnonzero(events[-1][2] == START):
+            starts.setdefault(int(events[-1][1, i]), work[i])
     if st is None:
         return
     wm = int(state.getCurrentWatermarkMs()) * 1000
-    pending.sort(key=lambda r: (r[0], r[1]))
-    ready = [r for r in pending if r[0] <= wm]
-    pending = [r for r in pending if r[0] > wm]
+    pending = np.concatenate(events, axis=1)
+    pending = pending[:, np.unique(pending[1], return_index=True)[1]]
+    pending = pending[:, np.argsort(pending[0], kind="stable")]
+    ready, pending = np.split(pending, [np.searchsorted(pending[0], wm, "right")], axis=1)
     fold = DeviceFold(st)
     end_at = None
-    for r in ready:
-        if r[2] == "end":
-            end_at = r[0]
+    for ts, seq, code in ready.T.tolist():
+        if code == END:
+            end_at = ts
             continue
-        work = dict(zip(WORK_FIELDS, r[4:])) if r[2] == "start" else None
-        fold.step(r[2], r[0], r[1], work, r[3])
+        fold.step(KINDS[code], ts, seq, json.loads(starts.pop(seq)) if code == START else None, code == 1)
     if end_at is not None:
         ended = True
     as_of = end_at if end_at is not None else wm
@@ -138,25 +136,13 @@ def _device_step(key, frames, state):
     rows += [dict(kind="run", device_id=device_id, center=center, on_at=a, off_at=b) for a, b in fold.runs]
     rows += [dict(s, kind="session", device_id=device_id) for s in fold.out]
     s = fold.st
-    state.update((center, ended, json.dumps(pending), json.dumps(state_row(s))))
-    wake = [r[0] for r in pending]
+    state.update((center, ended, _pack(pending), json.dumps(starts), json.dumps(state_row(s))))
+    wake = pending[0, :1].tolist()
     if s.profile == "elapsed" and s.state != "idle" and s.started_at is not None:
         wake.append(s.started_at + fold_module.TIMEOUT_US)
     if wake:
         state.setTimeoutTimestamp(max(min(wake) // 1000, int(state.getCurrentWatermarkMs()) + 1))
-    out = pd.DataFrame(rows)
-    for c in OUT_COLUMNS:
-        if c not in out.columns:
-            out[c] = None
-    out["job_operations"] = out["job_operations"].map(lambda v: list(v) if isinstance(v, (list, tuple)) else None)
-    for c in ("kind", "device_id", "profile", "outcome", "employee", "work_center", "state", "center"):
-        out[c] = out[c].map(lambda v: v if isinstance(v, str) else None)
-    out["motor_on"] = out["motor_on"].map(lambda v: bool(v) if isinstance(v, (bool, int)) else None)
-    for c in ("start_seq", "started_at", "stopped_at", "ended_at", "motor_from", "elapsed_ms", "motor_seconds",
-              "seconds_so_far", "open_since", "as_of", "on_at", "off_at"):
-        out[c] = out[c].astype("Int64")
-    out["completed_quantity"] = out["completed_quantity"].astype("Int32")
-    yield out[OUT_COLUMNS]
+    yield pd.DataFrame({"row": [json.dumps(r) for r in rows]})
 
 
 def file_stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
@@ -189,11 +175,13 @@ def folded_stream(events: DataFrame, devices: DataFrame, watermark: str = WATERM
     # above has already dropped them).
     ev = keyed.where(F.col("kind").isin("start", "stop", "submit", "qty_up", "qty_down", "end", "clock")
                      | ((F.col("kind") == "signal") & F.col("level").isNotNull()))
+    kind = F.array_position(F.lit(KINDS), F.col("kind")).cast("long") - 1
     ev = ev.select("device_id", "profile", "center", "ts", F.unix_micros("ts").alias("ts_us"), "seq",
-                   F.when(F.col("kind") == "signal", F.lit("reading")).otherwise(F.col("kind")).alias("kind"),
-                   "level", *WORK_FIELDS)
-    return ev.groupBy("device_id").applyInPandasWithState(
-        _device_step, OUT_SCHEMA, STATE_TYPES, "append", GroupStateTimeout.EventTimeTimeout)
+                   F.when(F.col("kind") == "signal", F.col("level").cast("long")).otherwise(kind).alias("code"),
+                   F.when(F.col("kind") == "start", F.to_json(F.struct(*WORK_FIELDS))).alias("work"))
+    rows = ev.groupBy("device_id").applyInPandasWithState(
+        _device_step, "row string", STATE_TYPES, "append", GroupStateTimeout.EventTimeTimeout)
+    return rows.select(F.from_json("row", OUT_SCHEMA).alias("row")).select("row.*")
 
 
 WINDOW_SCHEMA = "work_center string, window_us long, micros long, runs long, final boolean"

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from shopfloor import queries
@@ -63,3 +65,28 @@ def test_elapsed_session_open_at_the_end_times_out(spark, tmp_path):
 def test_windows_equal_the_batch_form(spark, small):
     got, want = queries.stream_center_motor_minutes(spark, small), queries.center_motor_minutes(spark, small)
     assert want.count() > 0 and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_events_waiting_for_the_watermark_take_little_room():
+    class State:
+        """A terminal's state without a running stream."""
+        exists, get, watermark = False, None, 0
+
+        def getCurrentWatermarkMs(self):
+            return self.watermark
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+        def setTimeoutTimestamp(self, at):
+            pass
+
+    # Made-up readings, ten a second, the motor changing every 50 seconds; each arrives twice.
+    n, state = 10_000, State()
+    events = pd.DataFrame({"profile": "motor", "center": "A", "ts_us": np.arange(n) * 100_000 + 1_000_000, "seq": np.arange(n),
+                           "code": np.arange(n) // 500 % 2, "work": None})
+    list(terminal._device_step(("M1",), [events, events[::-1]], state))
+    assert sum(len(v) for v in state.get if isinstance(v, (str, bytes))) < 10 * n
+    state.watermark = 10_000_000
+    out = pd.concat(terminal._device_step(("M1",), [], state))
+    assert out["row"].str.contains('"kind": "run"').sum() == n // 1000 - 1
