@@ -80,6 +80,25 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.frombuffer(zlib.decompress(packed), "<i8").reshape(3, -1).cumsum(axis=1)
 
 
+def _acted_on(ts: np.ndarray, code: np.ndarray, st: DeviceState) -> np.ndarray:
+    """Which events the fold acts on after ``st``: all but readings that only repeat a level.
+
+    An elapsed-time terminal also counts a level's first readings after the hold time.
+    """
+    keep = code >= START
+    at = np.flatnonzero(~keep)
+    level, t = code[at], ts[at]
+    flip = level != np.concatenate([[-1 if st.rd_level is None else int(st.rd_level)], level[:-1]])[:len(at)]
+    if st.profile == "motor":
+        keep[at] = flip
+        return keep
+    run = flip.cumsum()
+    held = t >= np.concatenate([[st.rd_first or 0], t[flip]])[run] + fold_module.HOLD_US
+    so_far = held.cumsum()
+    keep[at] = flip | (held & (so_far - np.concatenate([[0], so_far[flip]])[run] <= fold_module.CONFIRMATIONS + 1))
+    return keep
+
+
 def _status_row(device_id: str, profile: str, fold: DeviceFold, as_of: int, center, ended: bool) -> dict:
     st = fold.status(as_of)
     s = fold.st
@@ -118,7 +137,7 @@ def _device_step(key, frames, state):
     ready, pending = np.split(pending, [np.searchsorted(pending[0], wm, "right")], axis=1)
     fold = DeviceFold(st)
     end_at = None
-    for ts, seq, code in ready.T.tolist():
+    for ts, seq, code in ready[:, _acted_on(ready[0], ready[2], st)].T.tolist():
         if code == END:
             end_at = ts
             continue

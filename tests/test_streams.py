@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import random
 from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from shopfloor import queries
+from shopfloor.operators.fold import DeviceFold, DeviceState
 from shopfloor.sources.schemas import CENTER_DEVICE, TERMINAL_EVENT
 from shopfloor.streaming import terminal
 
@@ -67,6 +70,26 @@ def test_windows_equal_the_batch_form(spark, small):
     assert want.count() > 0 and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+@pytest.mark.parametrize("profile", ["motor", "elapsed"])
+def test_readings_left_out_change_no_fold(profile):
+    for seed in range(200):
+        # Made-up events: bouncing and steady readings with some keys, in two steps.
+        r = random.Random(seed)
+        steps = [r.choice([0, 20_000, 60_000, 100_000, 10_000_000, 4 * 3600 * 1_000_000]) for _ in range(60)]
+        codes = [r.choice(range(2, 7)) if r.random() < 0.15 else int(r.random() < (0.9 if i % 20 < 10 else 0.1)) for i in range(60)]
+        events, cut = np.array([np.cumsum(steps), range(60), codes]), r.randrange(61)
+        found = []
+        for every in (True, False):
+            fold = DeviceFold(DeviceState(profile=profile))
+            for part in np.split(events, [cut], axis=1):
+                few = part if every else part[:, terminal._acted_on(part[0], part[2], fold.st)]
+                for ts, seq, code in few.T.tolist():
+                    fold.step(terminal.KINDS[code], ts, seq, {}, code == 1)
+            fold.expire_before(sum(steps) + 1)
+            found.append((fold.out, fold.runs, fold.st.state, fold.st.level, fold.st.on_at))
+        assert found[0] == found[1]
+
+
 def test_events_waiting_for_the_watermark_take_little_room():
     class State:
         """A terminal's state without a running stream."""
